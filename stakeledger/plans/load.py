@@ -125,12 +125,19 @@ def operations_view_sql(database: str, kinds: list[str]) -> str:
 
 
 def _register(spark: SparkSession, database: str, table: str, path: str, partitioned: bool) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet LOCATION '{path}'")
+    """Point the catalog table at ``path``; an external table's drop keeps its files."""
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    spark.sql(f"CREATE TABLE `{database}`.`{table}` USING parquet LOCATION '{path}'")
     if partitioned:
         spark.sql(f"REPAIR TABLE `{database}`.`{table}` SYNC PARTITIONS")
     spark.sql(f"REFRESH TABLE `{database}`.`{table}`")
 
 
+def verification_path(warehouse: str, database: str, ds) -> str:
+    """Folder holding the stored check rows of a load through ``ds``."""
+    return f"{warehouse.rstrip('/')}/{database}/_verification/ds={_iso(ds)}"
+
+
 def load_and_verify(
     spark: SparkSession,
     landing_root: str,
@@ -185,7 +192,7 @@ def load_and_verify(
     spark.sql(operations_view_sql(database, kinds))
     blocks = spark.table(f"`{database}`.`blocks`")
     operations = spark.table(f"`{database}`.`operations`")
-    results_path = f"{db_path}/_verification/ds={_iso(ds)}"
+    results_path = verification_path(warehouse, database, ds)
     C.run_checks(blocks, operations, ds).coalesce(1).write.mode("overwrite").parquet(results_path)
     result = spark.read.parquet(results_path)
     if fail_on_check:
@@ -197,3 +204,17 @@ def seed_migrations(spark: SparkSession, raw_path: str, seed_path: str, table_pa
     """Normalise raw migration arrays, write the seed and load the migrations table."""
     seed.write_seed(seed.normalize_migrations(seed.read_raw_migrations(spark, raw_path)), seed_path)
     return seed.load_seed(spark, seed_path, table_path)
+
+
+def schema_violation_report(spark: SparkSession, landing_root: str, tables: list[str]) -> DataFrame:
+    """Per table, column and violation: landing lines that break the declared schema.
+
+    Nothing is written or replaced; no rows means every line is clean.
+    """
+    parts = [
+        violation_counts(parse_lines(landing.read_lines(spark, landing_root, t), t), t) for t in tables
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

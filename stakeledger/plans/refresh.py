@@ -28,11 +28,7 @@ _LISTING_DDL = "path string, length bigint, modificationTime timestamp, block_da
 
 def list_landing(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
     """``(path, length, modificationTime, block_date)`` of every landing file of a table."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.json*")
-        .load(landing.table_dir(landing_root, table))
-    )
+    files = spark.read.format("binaryFile").load(landing.table_dir(landing_root, table))
     return files.select(
         "path", "length", "modificationTime", F.col("block_date").cast("date").alias("block_date")
     )

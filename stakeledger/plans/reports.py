@@ -16,7 +16,7 @@ from stakeledger.operators import ledger as L
 from stakeledger.operators import quality as Q
 from stakeledger.operators import transfers as TR
 from stakeledger.operators.views import operations_view as _operations_view
-from stakeledger.session import prepare
+from stakeledger.session import fresh_dir, prepare
 from stakeledger.sources.tables import kind_frames, read_kind, read_table
 
 TOP_K = 1000
@@ -244,3 +244,18 @@ def fee_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def transfer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Applied transfers whose result updates do not move their amount."""
     return Q.transfer_reconciliation(_t(spark, root, "transaction_operations"), _t(spark, root, "balance_updates"))
+
+
+def deduplicate_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the transaction table with one row per position key; conflicting keys to quarantine.
+
+    Both the cleaned table and the quarantine are written; the cleaned rows
+    are returned as read back from their files.
+    """
+    cleaned, quarantine = Q.deduplicate_operations(_t(spark, root, "transaction_operations"))
+    out = fresh_dir(spark, "dedup")
+    cleaned.write.mode("overwrite").parquet(f"{out}/transaction_operations")
+    quarantine.write.mode("overwrite").parquet(f"{out}/transaction_operations_quarantine")
+    return spark.read.parquet(f"{out}/transaction_operations").select(
+        *schemas.POSITION_KEY, "operation_hash", "source", "amount", "status"
+    )

@@ -71,13 +71,18 @@ def write_day(df: DataFrame, root: str, table: str, day: str | dt.date) -> None:
     json_writer(df.drop("block_date")).mode("overwrite").json(day_dir(root, table, day))
 
 
-def read_lines(spark: SparkSession, root: str, table: str, days: list | None = None, glob: str = "*.json*") -> DataFrame:
+def read_lines(
+    spark: SparkSession, root: str, table: str, days: list | None = None, glob: str | None = None
+) -> DataFrame:
     """Raw text lines of a table's landing files, with the day folder they came from.
 
-    ``days`` limits the read to those day folders (partition pruning on the
-    folder names).  Blank lines are dropped.
+    Every visible file of the table's day folders is a landing file (Spark
+    skips names starting with ``_`` or ``.``); ``glob`` narrows that to file
+    names matching a pattern.  ``days`` limits the read to those day folders
+    (partition pruning on the folder names).  Blank lines are dropped.
     """
-    lines = spark.read.option("pathGlobFilter", glob).text(table_dir(root, table))
+    reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
+    lines = reader.text(table_dir(root, table))
     if "block_date" not in lines.columns:
         lines = lines.withColumn("block_date", F.lit(None).cast("date"))
     lines = lines.select("value", F.col("block_date").cast("date").alias("block_date"))

@@ -177,7 +177,6 @@ def ingest_landing_stream(
     """
     lines = (
         spark.readStream.format("text")
-        .option("pathGlobFilter", "*.json*")
         .option("maxFilesPerTrigger", max_files)
         .load(landing.table_dir(landing_root, table))
     )
@@ -200,3 +199,50 @@ def ingest_landing_stream(
         checkpoint,
         table_path,
     )
+
+
+# Jobs -----------------------------------------------------------------------
+#
+# Each job takes its streamed input folder, an output folder and a checkpoint
+# folder; it processes what has landed since its last run and returns the
+# report as it stands after that run.
+
+def blocks_per_baker(spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType) -> DataFrame:
+    """Running block count and latest level per baker (NULL baker one group)."""
+    run_aggregate(blocks_per_baker_stream(read_stream(spark, source, schema)), out, checkpoint)
+    return latest_per_key(spark, out, ["baker"], ["block_count", "last_level"])
+
+
+def chain_tip(spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType) -> DataFrame:
+    """Tip level, tip timestamp, block rows and distinct levels of the block stream."""
+    run_aggregate(chain_tip_stream(read_stream(spark, source, schema)), out, checkpoint)
+    return chain_tip_from_levels(latest_per_key(spark, out, ["level"], ["rows", "max_timestamp"]))
+
+
+def hourly_transfer_volume(spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType) -> DataFrame:
+    """Applied transfers and volume per UTC hour; late rows still count."""
+    run_aggregate(hourly_transfer_volume_stream(read_stream(spark, source, schema)), out, checkpoint)
+    return latest_per_key(spark, out, ["window_start"], ["transfers", "volume"])
+
+
+def ledger_balances(
+    spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType, migrations: DataFrame
+) -> DataFrame:
+    """Every address group's ledger balance, updated after each micro-batch of balance updates."""
+    sums = migration_sums(migrations)
+    run_aggregate(
+        ledger_balance_stream(read_stream(spark, source, schema)), out, checkpoint, with_migration_balance(sums)
+    )
+    return ledger_balances_current(spark, out, migrations)
+
+
+def dedup_operations(spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType) -> DataFrame:
+    """Operation rows with later copies of a position key dropped, appended to ``out``."""
+    run_append(dedup_operations_stream(read_stream(spark, source, schema)), out, checkpoint)
+    return spark.read.parquet(out)
+
+
+def flatten_raw_blocks(spark: SparkSession, source: str, out: str, checkpoint: str, schema: T.StructType) -> DataFrame:
+    """Flattened operation rows of streamed raw blocks, appended to ``out``."""
+    run_append(flatten_raw_stream(read_stream(spark, source, schema)), out, checkpoint)
+    return spark.read.parquet(out)
