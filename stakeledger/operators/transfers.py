@@ -151,15 +151,41 @@ def baker_payout_batches(transactions: DataFrame, blocks: DataFrame, min_transfe
 
 # Sketches -------------------------------------------------------------------
 
+# Groups whose sketch estimate is below this size are counted exactly: a
+# HyperLogLog register collision among a handful of values is a large
+# relative error, and exact counting of a small group is cheap.
+EXACT_BELOW = 10_000
+
+
+def distinct_estimate(pairs: DataFrame, key: str, value: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct non-NULL ``value`` per ``key``: HyperLogLog++ for large groups, exact for small ones.
+
+    The sketch pass is one partially aggregated ``groupBy``; only the rows of
+    groups estimated below ``exact_below`` are de-duplicated exactly, in a
+    second pass restricted to those keys by a semi-join.
+    """
+    est = pairs.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select(key)
+    exact = (
+        pairs.where(F.col(value).isNotNull())
+        .join(small, key, "left_semi")
+        .select(key, value)
+        .distinct()
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return est.join(exact, key, "left").select(
+        key, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("estimate")
+    )
+
+
 def approx_active_addresses_daily(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders and receivers per UTC day."""
+    """Estimated distinct senders and receivers per UTC day."""
     applied = applied_transfers(transactions).select(
         utc_date("timestamp").alias("date"), "source", "destination"
     )
     sides = applied.select("date", F.explode(F.array("source", "destination")).alias("address"))
-    return sides.groupBy("date").agg(
-        F.approx_count_distinct("address", rsd).cast("double").alias("active_addresses")
-    )
+    return distinct_estimate(sides, "date", "address", rsd).withColumnRenamed("estimate", "active_addresses")
 
 
 def approx_amount_quantiles_daily(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -199,7 +225,7 @@ def approx_heavy_senders(transactions: DataFrame, share: float = 0.01) -> DataFr
 
 def approx_distinct_callers_per_contract(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per contract: exact calls (any status, repeats counted) and estimated distinct callers."""
-    return contract_calls(transactions).groupBy("destination").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.approx_count_distinct("source", rsd).cast("double").alias("callers"),
-    )
+    calls = contract_calls(transactions).select("destination", "source")
+    counts = calls.groupBy("destination").agg(F.count(F.lit(1)).alias("calls"))
+    callers = distinct_estimate(calls, "destination", "source", rsd).withColumnRenamed("estimate", "callers")
+    return counts.join(callers, "destination").select("destination", "calls", "callers")

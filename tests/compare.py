@@ -63,6 +63,11 @@ def _key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
+def sorted_rows(rows) -> list[tuple]:
+    """Rows as normalised tuples in a total order that tolerates NULLs."""
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
+
+
 def assert_same(df, con, sql: str, ordered: bool = False) -> None:
     cols, expected = rows_of_duck(con, sql)
     assert list(df.columns) == list(cols), f"columns {df.columns} != {cols}"
