@@ -54,7 +54,7 @@ def write_days(df: DataFrame, root: str, table: str, day_col: str | None = None)
     elif day_col != "block_date":
         df = df.withColumnRenamed(day_col, "block_date")
     (
-        json_writer(df)
+        json_writer(day_clustered(df))
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("block_date")
@@ -62,6 +62,17 @@ def write_days(df: DataFrame, root: str, table: str, day_col: str | None = None)
     )
 
 
+def day_clustered(df: DataFrame) -> DataFrame:
+    """Range-partition rows by ``(block_date, level)`` before a day-partitioned write.
+
+    Small days share a task and large days are split over several, so every
+    day folder gets a few files of contiguous levels instead of one file per
+    task and day.
+    """
+    order = ["block_date", "level"] if "level" in df.columns else ["block_date"]
+    return df.repartitionByRange(*order)
+
+
 def write_day(df: DataFrame, root: str, table: str, day: str | dt.date) -> None:
     """Replace one day folder with the rows of ``df`` (no partition column).
 

@@ -19,8 +19,6 @@ Violations are counted with one global aggregate of per-column counters
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,26 +86,27 @@ def typed_rows(parsed: DataFrame, table: str, with_day: bool = True) -> DataFram
 
 
 def violation_counts(parsed: DataFrame, table: str) -> DataFrame:
-    """``(table_name, column_name, violation, lines)`` for every violation that occurs."""
+    """``(table_name, column_name, violation, lines)`` for every violation that occurs.
+
+    All counters are summed in one aggregate (one partial row per task),
+    which is then unpivoted into one row per counter.
+    """
     flag_cols = [c for c in parsed.columns if c.startswith("_m_") or c.startswith("_b_") or c == "_malformed"]
-    sums = parsed.agg(*[F.sum(F.col(c).cast("bigint")).alias(c) for c in flag_cols])
-    rows = []
-    for c in flag_cols:
-        if c == "_malformed":
-            column, violation = None, "malformed_line"
-        elif c.startswith("_m_"):
-            column, violation = c[3:], "missing_required"
-        else:
-            column, violation = c[3:], "bad_type"
-        rows.append(
-            sums.select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).cast("string").alias("column_name"),
-                F.lit(violation).alias("violation"),
-                F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("lines"),
-            )
-        )
-    return reduce(DataFrame.unionByName, rows).where(F.col("lines") > 0)
+    sums = parsed.agg(*[F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).alias(c) for c in flag_cols])
+    long = sums.unpivot([], flag_cols, "flag", "lines")
+    flag = F.col("flag")
+    column = F.when(flag == "_malformed", F.lit(None).cast("string")).otherwise(F.substring(flag, 4, 10_000))
+    violation = (
+        F.when(flag == "_malformed", F.lit("malformed_line"))
+        .when(flag.startswith("_m_"), F.lit("missing_required"))
+        .otherwise(F.lit("bad_type"))
+    )
+    return long.where(F.col("lines") > 0).select(
+        F.lit(table).alias("table_name"),
+        column.alias("column_name"),
+        violation.alias("violation"),
+        F.col("lines").cast("bigint").alias("lines"),
+    )
 
 
 def assert_clean(violations: DataFrame) -> None:
