@@ -14,7 +14,6 @@ joins rely on adaptive skew-join splitting of large partitions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +47,7 @@ def pagerank(
     transactions: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iter: int = 400,
-    check_every: int = 5,
+    max_iter: int = 1000,
 ) -> DataFrame:
     """PageRank of the weighted transfer graph, ranks summing to 1.
 
@@ -58,6 +56,13 @@ def pagerank(
     iteration from the uniform vector until the L1 change of one round is
     below ``tol``; the error to the fixed point is then at most
     ``tol * d / (1 - d)``.
+
+    Each round is one join of the edge probabilities with the ranks and one
+    aggregation by destination, checkpointed, so every round plans from a
+    stored rank table (a round uses the previous ranks twice, and an uncut
+    lineage would double the plan each round).  One small aggregate per round
+    returns the round's L1 change and the next dangling mass, which enters
+    the next round as a literal.
     """
     _ensure_checkpoint_dir(spark)
     edges = transfer_edges(transactions)
@@ -67,48 +72,42 @@ def pagerank(
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
         .checkpoint()
     )
-    nodes = transfer_nodes(transactions)
+    senders = out_w.select(F.col("src").alias("address"), F.lit(False).alias("dangling"))
     vertices = (
-        nodes.join(out_w.select(F.col("src").alias("address")), "address", "left_anti")
-        .select("address", F.lit(True).alias("dangling"))
-        .unionByName(
-            nodes.join(out_w.select(F.col("src").alias("address")), "address", "left_semi").select(
-                "address", F.lit(False).alias("dangling")
-            )
-        )
+        transfer_nodes(transactions)
+        .join(senders, "address", "left")
+        .select("address", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
         .checkpoint()
     )
-    n = vertices.count()
+    counts = vertices.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("dangling").cast("int")).alias("nd")).first()
+    n = counts["n"]
     if n == 0:
         return vertices.select("address", F.lit(0.0).alias("rank"))
-    ranks = vertices.select("address", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("prev"))
+    ranks = vertices.select("address", "dangling", F.lit(1.0 / n).alias("rank"))
+    dangling_mass = (counts["nd"] or 0) / n
     base = (1.0 - damping) / n
-    cached: list[DataFrame] = []
-    for i in range(1, max_iter + 1):
-        dangling_mass = ranks.where(F.col("dangling")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    for _ in range(max_iter):
         contrib = (
             probs.join(ranks.select(F.col("address").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("address"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
         )
+        spread = base + damping * dangling_mass / n
         new = ranks.join(contrib, "address", "left").select(
             "address",
             "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling_mass / F.lit(n))).alias("rank"),
+            (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
-        if i % check_every == 0 or i == max_iter:
-            new = new.checkpoint()
-            for c in cached:
-                c.unpersist()
-            cached = []
-            ranks = new
-            delta = ranks.select(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(ranks)
+        new = new.checkpoint()
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
+        ).first()
+        ranks = new.select("address", "dangling", "rank")
+        dangling_mass = stats["dm"]
+        if stats["delta"] < tol:
+            break
     return ranks.select("address", "rank")
 
 
