@@ -6,15 +6,14 @@ operations, each with ``contents``, each content with its own updates and
 ``internal_results``.  The positions in these lists are the envelope indexes
 of the flat tables, all zero-based.
 
-Flattening is a chain of ``posexplode`` generators: no shuffle, no Python.
+Flattening uses ``posexplode`` generators and higher-order array functions:
+no shuffle, no Python.
 Repeated raw rows of one level are identical copies; :func:`distinct_blocks`
 keeps one per level.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,30 +109,36 @@ def flatten_operations(raw: DataFrame) -> DataFrame:
     )
 
 
-def _updates(df: DataFrame, array_col: str, type_name: str, extra: dict) -> DataFrame:
-    exploded = df.select(
-        *[F.col(c) for c in df.columns if c not in ("c", "i", "balance_updates")],
-        *[v.alias(k) for k, v in extra.items()],
-        F.posexplode(array_col).alias("balance_update_index", "u"),
+def _tagged(arr: str, type_name: str, hash_: str, g: str, o: str, c: str, i: str, status: str) -> str:
+    """SQL for an array's updates as tagged structs, with each update's own list position."""
+    return (
+        f"transform(coalesce({arr}, array()), (u, k) -> named_struct("
+        f"'type', '{type_name}', 'operation_hash', {hash_}, "
+        f"'operation_group_index', {g}, 'operation_index', {o}, 'content_index', {c}, "
+        f"'internal_operation_index', {i}, 'balance_update_index', cast(k as bigint), "
+        f"'status', {status}, 'u', u))"
     )
-    return exploded.select(
-        "level",
-        "timestamp",
-        "block_hash",
-        F.lit(type_name).alias("type"),
-        "operation_hash",
-        "operation_group_index",
-        "operation_index",
-        "content_index",
-        "internal_operation_index",
-        F.col("balance_update_index").cast("bigint").alias("balance_update_index"),
-        "status",
-        F.col("u.kind").alias("kind"),
-        F.col("u.contract").alias("contract"),
-        F.col("u.delegate").alias("delegate"),
-        F.col("u.change").alias("change"),
-        F.col("u.category").alias("category"),
+
+
+_NULL_LONG = "cast(null as bigint)"
+_NULL_STR = "cast(null as string)"
+
+
+def _all_updates_sql() -> str:
+    """One array per block holding every update of the block, tagged with its place."""
+    block = _tagged("balance_updates", "block", _NULL_STR, _NULL_LONG, _NULL_LONG, _NULL_LONG, _NULL_LONG, _NULL_STR)
+    gi, oi, ci, ii = "cast(gi as bigint)", "cast(oi as bigint)", "cast(ci as bigint)", "cast(ii as bigint)"
+    metadata = _tagged("c.metadata_updates", "operation_metadata", "op.hash", gi, oi, ci, _NULL_LONG, _NULL_STR)
+    result = _tagged("c.result_updates", "operation_result", "op.hash", gi, oi, ci, _NULL_LONG, "c.status")
+    internal = _tagged("r.balance_updates", "internal_operation_result", "op.hash", gi, oi, ci, ii, "r.status")
+    per_content = (
+        f"concat({metadata}, {result}, "
+        f"flatten(transform(coalesce(c.internal_results, array()), (r, ii) -> {internal})))"
     )
+    per_op = f"flatten(transform(coalesce(op.contents, array()), (c, ci) -> {per_content}))"
+    per_group = f"flatten(transform(coalesce(grp, array()), (op, oi) -> {per_op}))"
+    ops = f"flatten(transform(coalesce(operations, array()), (grp, gi) -> {per_group}))"
+    return f"concat({block}, {ops})"
 
 
 def flatten_balance_updates(raw: DataFrame) -> DataFrame:
@@ -143,46 +148,30 @@ def flatten_balance_updates(raw: DataFrame) -> DataFrame:
     * a content's ``metadata_updates``: ``operation_metadata``, no status;
     * a content's ``result_updates``: ``operation_result``, the content's status;
     * an internal result's updates: ``internal_operation_result``, its status.
+
+    All four places are gathered into one array per block with nested
+    ``transform`` functions and exploded once, so a block is read and
+    exploded in a single pass.
     """
-    null_long = F.lit(None).cast("bigint")
-    null_str = F.lit(None).cast("string")
-    block = _updates(
-        raw.select("level", "timestamp", "block_hash", "balance_updates"),
-        "balance_updates",
-        "block",
-        {
-            "operation_hash": null_str,
-            "operation_group_index": null_long,
-            "operation_index": null_long,
-            "content_index": null_long,
-            "internal_operation_index": null_long,
-            "status": null_str,
-        },
-    )
-    contents = _contents(raw).select(
-        "level", "timestamp", "block_hash", "operation_hash",
-        F.col("operation_group_index").cast("bigint").alias("operation_group_index"),
-        F.col("operation_index").cast("bigint").alias("operation_index"),
-        F.col("content_index").cast("bigint").alias("content_index"),
-        "c",
-    )
-    metadata = _updates(
-        contents, "c.metadata_updates", "operation_metadata",
-        {"internal_operation_index": null_long, "status": null_str},
-    )
-    result = _updates(
-        contents, "c.result_updates", "operation_result",
-        {"internal_operation_index": null_long, "status": F.col("c.status")},
-    )
-    internals = contents.select(
-        "level", "timestamp", "block_hash", "operation_hash", "operation_group_index",
-        "operation_index", "content_index",
-        F.posexplode("c.internal_results").alias("internal_operation_index", "i"),
-    ).withColumn("internal_operation_index", F.col("internal_operation_index").cast("bigint"))
-    internal = _updates(
-        internals, "i.balance_updates", "internal_operation_result", {"status": F.col("i.status")}
+    rows = raw.select("level", "timestamp", "block_hash", F.explode(F.expr(_all_updates_sql())).alias("x"))
+    return rows.select(
+        "level",
+        "timestamp",
+        "block_hash",
+        F.col("x.type").alias("type"),
+        F.col("x.operation_hash").alias("operation_hash"),
+        F.col("x.operation_group_index").alias("operation_group_index"),
+        F.col("x.operation_index").alias("operation_index"),
+        F.col("x.content_index").alias("content_index"),
+        F.col("x.internal_operation_index").alias("internal_operation_index"),
+        F.col("x.balance_update_index").alias("balance_update_index"),
+        F.col("x.status").alias("status"),
+        F.col("x.u.kind").alias("kind"),
+        F.col("x.u.contract").alias("contract"),
+        F.col("x.u.delegate").alias("delegate"),
+        F.col("x.u.change").alias("change"),
+        F.col("x.u.category").alias("category"),
     )
-    return reduce(DataFrame.unionByName, [block, metadata, result, internal])
 
 
 def split_by_operation_kind(ops: DataFrame, kinds: list[str]) -> dict[str, DataFrame]:

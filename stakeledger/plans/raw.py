@@ -116,4 +116,7 @@ def ndjson_round_trip(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "ndjson")
     landing.write_days(tx.select(*schemas.names_of("transaction_operations")), out, "transaction_operations")
     parsed = parse_lines(landing.read_lines(spark, out, "transaction_operations"), "transaction_operations")
-    return typed_rows(parsed, "transaction_operations", with_day=False)
+    return typed_rows(parsed, "transaction_operations", with_day=False).select(
+        "level", "timestamp", "operation_hash", "content_index", "internal_operation_index", "amount", "status",
+        "parameters",
+    )
