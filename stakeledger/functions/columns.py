@@ -69,3 +69,32 @@ def calendar(spark: SparkSession, start: str | dt.date, end_exclusive: str | dt.
     lo, hi = _as_date(start), _as_date(end_exclusive)
     days = F.when(lo < hi, F.sequence(lo, F.date_sub(hi, 1))).otherwise(F.array().cast("array<date>"))
     return spark.range(1).select(F.explode(days).alias("date"))
+
+
+def on_day(df: DataFrame, day, day_col: str = "block_date") -> DataFrame:
+    """Rows of one day (a partition filter when ``day_col`` is the partition column)."""
+    return df.where(F.col(day_col) == _as_date(day))
+
+
+def through_day(df: DataFrame, day, day_col: str = "block_date") -> DataFrame:
+    """Rows up to and including a day."""
+    return df.where(F.col(day_col) <= _as_date(day))
+
+
+def funded(balances: DataFrame) -> DataFrame:
+    """Strictly positive balances."""
+    return balances.where(F.col("balance") > 0)
+
+
+def record_to_json(cols: list[str] | None = None) -> Column:
+    """Each record as one JSON object text with explicit nulls and microsecond timestamps."""
+    fields = [F.col(c) for c in cols] if cols else [F.col("*")]
+    return F.to_json(
+        F.struct(*fields),
+        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    )
+
+
+def partition_label(day_col: str = "block_date") -> Column:
+    """The ``YYYY-MM-DD`` folder label of a day."""
+    return F.date_format(F.col(day_col), "yyyy-MM-dd")

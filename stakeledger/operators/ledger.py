@@ -126,6 +126,16 @@ def calendar_interval_join(intervals: DataFrame, days: DataFrame) -> DataFrame:
     ).select("address", F.col("day").alias("date"), "balance")
 
 
+def addresses_per_day(daily_balances: DataFrame) -> DataFrame:
+    """Funded address groups per day of a dense daily-balance series, newest first."""
+    return (
+        daily_balances.where(F.col("balance") > 0)
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("address_count"))
+        .orderBy(F.col("date").desc())
+    )
+
+
 def funded_accounts_daily(
     spark: SparkSession, ledger: DataFrame, start: str | dt.date, as_of: str | dt.date
 ) -> DataFrame:
