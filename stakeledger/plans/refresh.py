@@ -16,6 +16,8 @@ row's timestamp.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def late_day_refresh(
 
 def _rewrite_days(spark: SparkSession, landing_root: str, table: str, table_path: str, days: list) -> None:
     lines = landing.read_lines(spark, landing_root, table, days)
-    work = f"{table_path.rstrip('/')}_refresh-staging"
+    work = f"{table_path.rstrip('/')}_refresh-staging-{uuid.uuid4().hex[:8]}"
     staged = stage_table(spark, lines, table, work)
     try:
         rows = [r.asDict() for r in violation_counts(staged, table).collect()]
