@@ -46,6 +46,37 @@ def _day_tables(raw_day: DataFrame, kinds: list[str]) -> dict[str, DataFrame]:
     return tables
 
 
+def _day_markers(raw_days: DataFrame, kinds: list[str]) -> DataFrame:
+    """Completion markers of every exported table and day, counted in three aggregates.
+
+    Every flattened operation of a kind goes to that kind's table, so one
+    count per (day, kind) over the flattened operations gives every kind
+    table's row count; tables with no rows on a day get 0.
+    """
+    day = utc_date("timestamp").alias("block_date")
+    blocks = raw_days.groupBy(day).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("blocks").alias("table_name"), "block_date", "row_count"
+    )
+    updates = FL.flatten_balance_updates(raw_days).groupBy(day).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("balance_updates").alias("table_name"), "block_date", "row_count"
+    )
+    ops = (
+        FL.flatten_operations(raw_days)
+        .where(F.col("operation_kind").isin(kinds))
+        .groupBy(day, F.col("operation_kind"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.concat(F.col("operation_kind"), F.lit("_operations")).alias("table_name"), "block_date", "row_count")
+    )
+    counts = blocks.unionByName(updates).unionByName(ops)
+    names = schemas.DAY_TABLES + [schemas.kind_table(k) for k in kinds]
+    grid = _ranges(raw_days).select(
+        F.explode(F.array(*[F.lit(t) for t in names])).alias("table_name"), "block_date"
+    )
+    return grid.join(counts, ["table_name", "block_date"], "left").select(
+        "table_name", "block_date", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
+    )
+
+
 def _ranges(raw_days: DataFrame) -> DataFrame:
     return raw_days.groupBy(utc_date("timestamp").alias("block_date")).agg(
         F.min("level").alias("start_level"), F.max("level").alias("end_level")
@@ -85,7 +116,7 @@ def export_day(
         for name, df in tables.items():
             landing.write_day(df, root, name, day)
         manifest.write_manifest(_ranges(raw_day), root)
-        markers.write_markers(markers.completion_markers(tables, _ranges(raw_day)), root)
+        markers.write_markers(_day_markers(raw_day, kinds), root)
     finally:
         raw_day.unpersist()
     return export_report(spark, root, [day])
@@ -119,7 +150,7 @@ def backfill_export(
         if not days:
             return export_report(spark, root, [])
         tables = _day_tables(raw_range, kinds)
-        counts = markers.completion_markers(tables, ranges).persist()
+        counts = _day_markers(raw_range, kinds).persist()
         for name, df in tables.items():
             landing.write_days(df, root, name)
         for row in counts.where(F.col("row_count") == 0).collect():

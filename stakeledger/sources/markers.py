@@ -60,9 +60,12 @@ def completion_markers(tables: dict[str, DataFrame], days: DataFrame) -> DataFra
 
 
 def write_markers(markers: DataFrame, root: str) -> None:
-    """Store markers, replacing only the days present in ``markers``."""
+    """Store markers, replacing only the days present in ``markers``.
+
+    Markers are a few rows per day (one per table), so one task writes them.
+    """
     (
-        markers.repartition("block_date")
+        markers.coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("block_date")
