@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,6 +149,7 @@ def load_and_verify(
     database: str = "chain",
     wait_timeout_s: float = 0.0,
     fail_on_check: bool = True,
+    parallel_tables: int = 4,
 ) -> DataFrame:
     """Load the seed and every landing table, rebuild the view and run the three checks.
 
@@ -167,25 +169,33 @@ def load_and_verify(
 
     run = uuid.uuid4().hex[:8]
     staging_root = f"{db_path}/_staging-{run}"
-    staged: dict[str, DataFrame] = {}
+    seed_lines = spark.read.option("pathGlobFilter", "*.json*").text(seed_path)
+    sources = {"migrations": seed_lines.where(F.trim(F.col("value")) != "")}
+    for t in tables:
+        sources[t] = landing.read_lines(spark, landing_root, t)
     try:
-        seed_lines = spark.read.option("pathGlobFilter", "*.json*").text(seed_path)
-        seed_lines = seed_lines.where(F.trim(F.col("value")) != "")
-        staged["migrations"] = stage_table(spark, seed_lines, "migrations", f"{staging_root}/migrations")
-        for t in tables:
-            staged[t] = stage_table(spark, landing.read_lines(spark, landing_root, t), t, f"{staging_root}/{t}")
-        violations = []
-        for t, df in staged.items():
-            violations.extend(r.asDict() for r in violation_counts(df, t).collect())
-        if violations:
-            raise SchemaViolation(violations)
-        typed_rows(staged["migrations"], "migrations", with_day=False).write.mode("overwrite").parquet(
-            f"{db_path}/migrations"
-        )
-        _register(spark, database, "migrations", f"{db_path}/migrations", partitioned=False)
-        for t in tables:
-            replace_partitioned(typed_rows(staged[t], t), f"{db_path}/{t}")
-            _register(spark, database, t, f"{db_path}/{t}", partitioned=True)
+        # Tables are independent jobs; a few run at once to keep the cluster busy.
+        with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+            staged = dict(
+                zip(
+                    sources,
+                    pool.map(lambda t: stage_table(spark, sources[t], t, f"{staging_root}/{t}"), list(sources)),
+                )
+            )
+            counted = pool.map(lambda t: [r.asDict() for r in violation_counts(staged[t], t).collect()], list(staged))
+            violations = [row for rows in counted for row in rows]
+            if violations:
+                raise SchemaViolation(violations)
+
+            def replace(t: str) -> None:
+                if t == "migrations":
+                    typed_rows(staged[t], t, with_day=False).write.mode("overwrite").parquet(f"{db_path}/{t}")
+                else:
+                    replace_partitioned(typed_rows(staged[t], t), f"{db_path}/{t}")
+
+            list(pool.map(replace, list(staged)))
+        for t in staged:
+            _register(spark, database, t, f"{db_path}/{t}", partitioned=t != "migrations")
     finally:
         remove_own_dir(spark, staging_root)
 
