@@ -14,7 +14,7 @@ Row-level jobs append to a Parquet file sink, whose commit log makes them
 exactly-once on its own.
 
 No job sets a watermark: late rows must still count, so state is kept for
-every key (use the RocksDB state store provider for large key spaces).
+every key; stateful jobs keep it in the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -40,6 +40,23 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a provider is chosen.
+
+    Jobs without a watermark keep one state entry per key for good; RocksDB
+    holds such state off the JVM heap.  A query restarted from a checkpoint
+    keeps the provider recorded in it.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if current in (None, "", _DEFAULT_PROVIDER):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_available(writer, checkpoint: str, sink: str | None = None) -> None:
     """Start a stream with ``availableNow``, wait for it to finish, re-raise its failure."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -68,6 +85,7 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str], values: list[
 
 def run_aggregate(agg: DataFrame, out: str, checkpoint: str, transform=None) -> None:
     """Run a streaming aggregation in update mode into a changelog at ``out``."""
+    use_rocksdb_state(agg.sparkSession)
     writer = agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(out, transform))
     run_available(writer, checkpoint)
 
@@ -155,6 +173,7 @@ def flatten_raw_stream(raw: DataFrame) -> DataFrame:
 
 def run_append(rows: DataFrame, sink: str, checkpoint: str) -> None:
     """Append a row-level stream to a Parquet file sink (exactly-once via its commit log)."""
+    use_rocksdb_state(rows.sparkSession)
     run_available(rows.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
 
 
