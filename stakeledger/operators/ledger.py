@@ -51,6 +51,27 @@ def largest_balances(ledger: DataFrame, k: int = 1000) -> DataFrame:
     return top_k(balances, "balance", k, tie_break=["address"])
 
 
+def balance_distribution(ledger: DataFrame) -> DataFrame:
+    """Address groups per order of magnitude of their balance, with the total they hold.
+
+    Bucket ``k`` holds balances in ``[10^k, 10^(k+1))`` micro-units; zero,
+    negative and NULL-address groups get buckets of their own (``zero``,
+    ``negative``).  One aggregate over the per-address balances.
+    """
+    balances = ledger.groupBy("address").agg(F.sum("value").cast("bigint").alias("balance"))
+    bucket = (
+        F.when(F.col("balance") < 0, F.lit("negative"))
+        .when(F.col("balance") == 0, F.lit("zero"))
+        .otherwise(F.concat(F.lit("1e"), F.floor(F.log10(F.col("balance").cast("double"))).cast("string")))
+    )
+    return balances.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("addresses"),
+        F.sum("balance").cast("bigint").alias("total_balance"),
+        F.min("balance").alias("min_balance"),
+        F.max("balance").alias("max_balance"),
+    )
+
+
 def balance_as_of(ledger: DataFrame, at: str | dt.datetime) -> DataFrame:
     """Balance of every address group counting only entries with ``timestamp <= at``."""
     at_col = F.lit(at).cast("timestamp") if isinstance(at, str) else F.lit(at)

@@ -43,6 +43,22 @@ def transfer_volume_daily(transactions: DataFrame) -> DataFrame:
     )
 
 
+def gas_usage_daily(transactions: DataFrame) -> DataFrame:
+    """Per UTC day: top-level transaction contents, gas asked and used, storage and fees, by status.
+
+    Internal results carry no fee or limits of their own, so only top-level
+    contents count; identical repeated rows count once.
+    """
+    top = transactions.where(F.col("internal_operation_index").isNull()).distinct()
+    return top.groupBy(utc_date("timestamp").alias("date"), "status").agg(
+        F.count(F.lit(1)).alias("contents"),
+        F.coalesce(F.sum("gas_limit"), F.lit(0)).cast("bigint").alias("gas_limit"),
+        F.coalesce(F.sum("consumed_gas"), F.lit(0)).cast("bigint").alias("consumed_gas"),
+        F.coalesce(F.sum("storage_size"), F.lit(0)).cast("bigint").alias("storage_size"),
+        F.coalesce(F.sum("fee"), F.lit(0)).cast("bigint").alias("fees"),
+    )
+
+
 def whale_transfers_daily(transactions: DataFrame, threshold: int) -> DataFrame:
     """Per UTC day and sender: applied transfers of at least ``threshold`` micro-units.
 

@@ -60,3 +60,8 @@ def daily_balances_dense(spark: SparkSession, root: str) -> DataFrame:
 def funded_accounts_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day, address groups with a positive end-of-day balance, newest first."""
     return L.funded_accounts_daily(spark, _ledger(spark, root), SERIES_START, SERIES_AS_OF)
+
+
+def balance_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Address groups per order of magnitude of their balance."""
+    return L.balance_distribution(_ledger(spark, root))

@@ -85,6 +85,11 @@ def transfer_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     return TR.transfer_volume_daily(_t(spark, root, "transaction_operations"))
 
 
+def gas_usage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and status: top-level transaction contents, gas, storage and fees."""
+    return TR.gas_usage_daily(_t(spark, root, "transaction_operations"))
+
+
 def whale_transfers_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day and sender: applied transfers of at least the whale threshold."""
     return TR.whale_transfers_daily(_t(spark, root, "transaction_operations"), WHALE_THRESHOLD)
