@@ -28,19 +28,6 @@ def block_range_for_date(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _parent_join(blocks: DataFrame, cols: list[str]) -> DataFrame:
-    """Each block with the listed columns of the block one level below (if any).
-
-    The join key is ``level - 1 = level``: an equi-join on the height, so it
-    plans as a sort-merge (or broadcast) join, never a nested loop.
-    """
-    child = blocks.where(F.col("level") > 0)
-    parent = blocks.select(
-        (F.col("level") + 1).alias("level"), *[F.col(c).alias(f"parent_{c}") for c in cols]
-    )
-    return child.join(parent, "level", "left")
-
-
 def block_intervals(blocks: DataFrame) -> DataFrame:
     """Seconds since the parent block, for every block whose parent level exists."""
     cur = blocks.select("level", "timestamp", "baker")

@@ -15,7 +15,6 @@ not correctness.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -164,11 +163,3 @@ def backfill_export(
     return export_report(spark, root, days)
 
 
-def landing_counts(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
-    """``(table_name, block_date, row_count)`` counted from landing files of all days."""
-    parts = [
-        landing.read_lines(spark, root, t).groupBy("block_date").agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(t).alias("table_name"), "block_date", "row_count")
-        for t in tables
-    ]
-    return reduce(DataFrame.unionByName, parts)
