@@ -22,8 +22,20 @@ from stakeledger.functions.columns import length_or_zero
 
 
 def distinct_blocks(raw: DataFrame) -> DataFrame:
-    """One raw row per level (repeats of a level are identical copies)."""
-    return raw.dropDuplicates(["level"])
+    """One raw row per level (repeats of a level are identical copies).
+
+    Only the repeated levels are de-duplicated.  The levels that occur more
+    than once are found from the level column alone (a shuffle of one long
+    per row); rows of all other levels pass through an anti-join against
+    that small set without moving their nested payload, and only the rows of
+    repeated levels are shuffled to keep one copy each.
+    """
+    repeated = (
+        raw.groupBy("level").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select("level")
+    )
+    once = raw.join(repeated, "level", "left_anti")
+    again = raw.join(repeated, "level", "left_semi").dropDuplicates(["level"])
+    return once.unionByName(again)
 
 
 def block_range_scan(raw: DataFrame, start: int, end: int) -> DataFrame:
