@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeledger.functions.columns import utc_date
+from stakeledger.operators.dedup import distinct_copies
 from stakeledger.schemas import table_kind
 
 
@@ -63,7 +64,7 @@ def new_accounts_daily(frames: dict[str, DataFrame]) -> DataFrame:
 
 def originated_contracts(originations: DataFrame) -> DataFrame:
     """Every contract created by an applied origination, with creator and creation details."""
-    rows = originations.where(F.col("status") == "applied").distinct()
+    rows = distinct_copies(originations.where(F.col("status") == "applied"))
     return rows.select(
         F.explode("originated_contracts").alias("contract"),
         "level",
@@ -80,8 +81,7 @@ def status_counts_daily(frames: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for kind, df in frames.items():
         parts.append(
-            df.where(F.col("internal_operation_index").isNull())
-            .distinct()
+            distinct_copies(df.where(F.col("internal_operation_index").isNull()))
             .select(utc_date("timestamp").alias("date"), F.lit(kind).alias("operation_kind"), "status")
         )
     rows = reduce(DataFrame.unionByName, parts)

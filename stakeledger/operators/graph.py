@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeledger.functions.columns import is_applied
+from stakeledger.operators.dedup import distinct_copies
 from stakeledger.session import shared_root
 
 
@@ -190,7 +191,7 @@ def creator_links(originations: DataFrame) -> DataFrame:
 
     A contract created more than once keeps its lowest-position creation.
     """
-    rows = originations.where(F.col("status") == "applied").distinct()
+    rows = distinct_copies(originations.where(F.col("status") == "applied"))
     made = rows.select(
         F.explode("originated_contracts").alias("contract"),
         "source",

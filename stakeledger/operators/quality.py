@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeledger.functions.columns import is_applied
+from stakeledger.operators.dedup import UPDATE_KEY, distinct_copies
 from stakeledger.schemas import POSITION_KEY
 
 _OP_KEY = ["level", "operation_group_index", "operation_index"]
 _CONTENT_KEY = _OP_KEY + ["content_index"]
 
 
-def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct rows (NULLs equal, arrays element-wise) and repeats."""
+def duplicate_rows_report(tables: dict[str, DataFrame], keys: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per table: rows, distinct rows (NULLs equal, arrays element-wise) and repeats.
+
+    ``keys`` names, per table, columns that identical rows necessarily share
+    (any key column list is valid, since identical rows agree on every
+    column); with a key only rows whose key repeats are compared in full.
+    """
+    keys = keys or {}
     parts = []
     for name, df in tables.items():
         rows = df.select(F.count(F.lit(1))).scalar()
-        distinct_rows = df.distinct().select(F.count(F.lit(1))).scalar()
+        unique = distinct_copies(df, keys[name]) if name in keys else df.distinct()
+        distinct_rows = unique.select(F.count(F.lit(1))).scalar()
         parts.append(
             df.sparkSession.range(1).select(
                 F.lit(name).alias("table_name"),
@@ -119,8 +127,7 @@ def fee_reconciliation(frames: dict[str, DataFrame], updates: DataFrame) -> Data
         ],
     ).distinct()
     debits = (
-        updates.where((F.col("type") == "operation_metadata") & (F.col("kind") == "contract"))
-        .distinct()
+        distinct_copies(updates.where((F.col("type") == "operation_metadata") & (F.col("kind") == "contract")), UPDATE_KEY)
         .groupBy(*_CONTENT_KEY, F.col("contract").alias("source"))
         .agg((-F.sum("change")).cast("bigint").alias("debit"))
     )
@@ -142,10 +149,12 @@ def transfer_reconciliation(transactions: DataFrame, updates: DataFrame) -> Data
     """
     key = list(POSITION_KEY)
     tx = transactions.where(is_applied()).select(*key, "source", "destination", "amount").distinct()
-    results = updates.where(
-        F.col("type").isin("operation_result", "internal_operation_result")
-        & (F.col("kind") == "contract")
-    ).distinct()
+    results = distinct_copies(
+        updates.where(
+            F.col("type").isin("operation_result", "internal_operation_result") & (F.col("kind") == "contract")
+        ),
+        UPDATE_KEY,
+    )
     res = results.select(*key, F.col("contract"), F.col("change"))
     cond = reduce(lambda a, b: a & b, [tx[k].eqNullSafe(res[k]) for k in key])
     joined = tx.join(res, cond, "left")

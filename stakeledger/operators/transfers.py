@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeledger.functions.columns import is_applied, utc_date
+from stakeledger.operators.dedup import distinct_copies
 from stakeledger.operators.ranking import top_k
 from stakeledger.schemas import POSITION_KEY
 
@@ -49,7 +50,7 @@ def gas_usage_daily(transactions: DataFrame) -> DataFrame:
     Internal results carry no fee or limits of their own, so only top-level
     contents count; identical repeated rows count once.
     """
-    top = transactions.where(F.col("internal_operation_index").isNull()).distinct()
+    top = distinct_copies(transactions.where(F.col("internal_operation_index").isNull()))
     return top.groupBy(utc_date("timestamp").alias("date"), "status").agg(
         F.count(F.lit(1)).alias("contents"),
         F.coalesce(F.sum("gas_limit"), F.lit(0)).cast("bigint").alias("gas_limit"),
@@ -102,7 +103,7 @@ def contract_call_stats(transactions: DataFrame) -> DataFrame:
 
     Identical repeated rows count once.
     """
-    calls = contract_calls(transactions).distinct()
+    calls = distinct_copies(contract_calls(transactions))
     applied = is_applied()
     return calls.groupBy("destination", entrypoint().alias("entrypoint")).agg(
         F.count(F.lit(1)).alias("calls"),
@@ -114,7 +115,7 @@ def contract_call_stats(transactions: DataFrame) -> DataFrame:
 
 def internal_call_fanout(transactions: DataFrame) -> DataFrame:
     """Per top-level contract call: internal operations emitted and the value they moved."""
-    rows = transactions.distinct()
+    rows = distinct_copies(transactions)
     content_key = ["level", "operation_group_index", "operation_index", "content_index"]
     calls = rows.where(
         F.col("internal_operation_index").isNull() & F.col("destination").startswith("KT1")
@@ -143,7 +144,7 @@ def baker_payout_batches(transactions: DataFrame, blocks: DataFrame, min_transfe
     Identical repeated rows count once.  The set of bakers is the distinct
     non-NULL producers of blocks; it is joined by key, not broadcast blindly.
     """
-    top = transactions.where(F.col("internal_operation_index").isNull()).distinct()
+    top = distinct_copies(transactions.where(F.col("internal_operation_index").isNull()))
     per_op = top.groupBy("operation_hash").agg(
         F.count(F.lit(1)).alias("transfers"),
         F.count_distinct("source").alias("sources"),

@@ -15,6 +15,7 @@ from stakeledger.operators import governance as G
 from stakeledger.operators import ledger as L
 from stakeledger.operators import quality as Q
 from stakeledger.operators import transfers as TR
+from stakeledger.operators.dedup import UPDATE_KEY
 from stakeledger.operators.views import operations_view as _operations_view
 from stakeledger.session import fresh_dir, prepare
 from stakeledger.sources.tables import kind_frames, read_kind, read_table
@@ -233,7 +234,9 @@ def operations_view(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded table: rows, distinct rows and exact repeats."""
     prepare(spark)
-    return Q.duplicate_rows_report({t: read_table(spark, root, t) for t in REPORTED_TABLES})
+    keys = {t: list(schemas.POSITION_KEY) for t in REPORTED_TABLES if t.endswith("_operations")}
+    keys.update({"blocks": ["level"], "balance_updates": list(UPDATE_KEY)})
+    return Q.duplicate_rows_report({t: read_table(spark, root, t) for t in REPORTED_TABLES}, keys)
 
 
 def operation_position_consistency(spark: SparkSession, root: str) -> DataFrame:
