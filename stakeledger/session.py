@@ -25,8 +25,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session in tests), a fresh local
-    folder is created and registered as the checkpoint folder of the context.
+    When the setting is absent and the session runs in local mode (tests), a
+    fresh local folder is created and registered as the checkpoint folder of
+    the context.  On a cluster the setting is required: a folder on the
+    driver's disk is not visible to the executors.
     """
     root = spark.conf.get(_ROOT_KEY, None)
     if not root:
@@ -36,6 +38,8 @@ def shared_root(spark: SparkSession) -> str:
         if existing:
             root = existing.rsplit("/", 1)[0]
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_ROOT_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="run-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
