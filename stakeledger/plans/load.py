@@ -125,10 +125,24 @@ def operations_view_sql(database: str, kinds: list[str]) -> str:
     return f"CREATE OR REPLACE VIEW `{database}`.`operations` AS\n" + "\nUNION ALL\n".join(branches)
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def _register(spark: SparkSession, database: str, table: str, path: str, partitioned: bool) -> None:
-    """Point the catalog table at ``path``; an external table's drop keeps its files."""
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    spark.sql(f"CREATE TABLE `{database}`.`{table}` USING parquet LOCATION '{path}'")
+    """Point the catalog table at ``path`` and sync its partitions.
+
+    A table already registered at ``path`` stays registered, so readers never
+    see it disappear; one registered elsewhere is re-pointed (dropping an
+    external table keeps its files).
+    """
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        current = _location(spark, name) or ""
+        if current.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+            spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     if partitioned:
         spark.sql(f"REPAIR TABLE `{database}`.`{table}` SYNC PARTITIONS")
     spark.sql(f"REFRESH TABLE `{database}`.`{table}`")
