@@ -63,14 +63,15 @@ def write_days(df: DataFrame, root: str, table: str, day_col: str | None = None)
 
 
 def day_clustered(df: DataFrame) -> DataFrame:
-    """Range-partition rows by ``(block_date, level)`` before a day-partitioned write.
+    """Cluster rows by ``block_date`` before a day-partitioned write.
 
-    Small days share a task and large days are split over several, so every
-    day folder gets a few files of contiguous levels instead of one file per
-    task and day.
+    The ``rebalance`` hint lets adaptive execution size the write tasks:
+    rows of one day go to the same tasks, small days are merged and a large
+    day is split into tasks of the advisory partition size, so every day
+    folder gets a few files of reasonable size instead of one file per task
+    and day.
     """
-    order = ["block_date", "level"] if "level" in df.columns else ["block_date"]
-    return df.repartitionByRange(*order)
+    return df.hint("rebalance", "block_date")
 
 
 def write_day(df: DataFrame, root: str, table: str, day: str | dt.date) -> None:
