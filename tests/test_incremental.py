@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from stakeledger import schemas
@@ -81,3 +83,20 @@ def test_streamed_dedup_keeps_one_row_per_key(spark, data_dir):
     tx.limit(50).coalesce(1).write.mode("append").parquet(src)
     got = S.dedup_operations(spark, src, os.path.join(work, "out"), os.path.join(work, "ck"), tx.schema)
     assert got.count() == tx.select(*schemas.POSITION_KEY).distinct().count()
+
+
+def test_ingest_stream_fails_on_a_bad_line_and_commits_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    land = os.path.join(root, "land", "balance_updates", "block_date=2018-07-01")
+    os.makedirs(land)
+    with open(os.path.join(land, "part-0.json"), "w", encoding="utf-8") as fh:
+        # Made-up lines: one valid update and one without its required change.
+        fh.write(
+            '{"level": 1, "timestamp": "2018-07-01T01:00:00Z", "block_hash": "B", "type": "block", "kind": "contract", "change": 3}\n'
+            '{"level": 2, "timestamp": "2018-07-01T02:00:00Z", "block_hash": "B", "type": "block", "kind": "contract"}\n'
+        )
+    out, ck = os.path.join(root, "table"), os.path.join(root, "ck")
+    with pytest.raises(Exception):
+        S.ingest_landing_stream(spark, os.path.join(root, "land"), "balance_updates", out, ck)
+    committed = os.path.join(out, "_spark_metadata")
+    assert not os.path.exists(committed) or not [f for f in os.listdir(committed) if not f.startswith(".")]
