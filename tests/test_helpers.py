@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stakeledger.__main__ import jobs, main
 from stakeledger.functions.columns import calendar, funded, on_day, partition_label, record_to_json, through_day
 from stakeledger.operators import checks as C
 from stakeledger.plans import catalog
@@ -84,3 +85,10 @@ def test_day_filters_calendar_and_json(spark):
     assert calendar(spark, "2018-07-03", "2018-07-01").count() == 0
     js = df.select(record_to_json(["balance", "note"]).alias("j"), partition_label().alias("d")).collect()
     assert js[0]["j"] == '{"balance":5,"note":null}' and js[0]["d"] == "2018-07-01"
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path):
+    assert {"largest_balances", "top_block_bakers", "flatten_operations"} <= set(jobs())
+    assert main(["run", "top_block_bakers", f"{data_dir}/sf0.001", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).columns == ["baker", "block_count"]
+    assert main(["run", "no_such_job", f"{data_dir}/sf0.001", str(tmp_path / "x")]) == 2
