@@ -2,7 +2,7 @@
 
     python -m stakeledger list
     python -m stakeledger run largest_balances /data/chain /out/largest_balances
-    spark-submit stakeledger/__main__.py run daily_chain_summary /data/chain /out/summary --format json
+    spark-submit --py-files stakeledger.zip stakeledger/__main__.py run daily_chain_summary /data/chain /out/summary --format json
 
 A run writes the job's result to the output folder (Parquet by default,
 replacing it) and prints the number of rows written.
