@@ -48,68 +48,61 @@ def pagerank(
     transactions: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iter: int = 1000,
+    max_iter: int = 2000,
+    rounds_per_pass: int = 10,
 ) -> DataFrame:
     """PageRank of the weighted transfer graph, ranks summing to 1.
 
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + dangling/N)`` where
-    ``dangling`` is the rank mass of vertices without out-edges.  Power
-    iteration from the uniform vector until the L1 change of one round is
-    below ``tol``; the error to the fixed point is then at most
-    ``tol * d / (1 - d)``.
-
-    Each round is one join of the edge probabilities with the ranks and one
-    aggregation by destination, checkpointed, so every round plans from a
-    stored rank table (a round uses the previous ranks twice, and an uncut
-    lineage would double the plan each round).  One small aggregate per round
-    returns the round's L1 change and the next dangling mass, which enters
-    the next round as a literal.
+    ``dangling`` is the rank mass of vertices without out-edges.
+
+    With uniform teleportation and dangling mass spread uniformly, the
+    ranks are the normalised solution of the sparse linear system
+    ``x = d * M x + 1/N`` (``M`` the weighted transition matrix without any
+    dangling correction), so each round needs no global value: it is one join
+    of the edge probabilities with ``x`` and one aggregation by destination,
+    unioned with the constant term of every vertex.  ``x`` appears once per
+    round, so ``rounds_per_pass`` rounds are planned together and then cut
+    with ``checkpoint()``.  After a pass of ``k`` rounds the distance to the
+    fixed point is at most ``q/(1-q) * |x_new - x_old|`` with ``q = d**k``;
+    iteration stops when that bound is below ``tol``.  The result is ``x``
+    divided by its sum.
     """
     _ensure_checkpoint_dir(spark)
     edges = transfer_edges(transactions)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     probs = (
         edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .select("src", F.col("dst").alias("address"), (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"))
         .checkpoint()
     )
-    senders = out_w.select(F.col("src").alias("address"), F.lit(False).alias("dangling"))
-    vertices = (
-        transfer_nodes(transactions)
-        .join(senders, "address", "left")
-        .select("address", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
-        .checkpoint()
-    )
-    counts = vertices.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("dangling").cast("int")).alias("nd")).first()
-    n = counts["n"]
+    vertices = transfer_nodes(transactions).checkpoint()
+    n = vertices.count()
     if n == 0:
         return vertices.select("address", F.lit(0.0).alias("rank"))
-    ranks = vertices.select("address", "dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = (counts["nd"] or 0) / n
-    base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        contrib = (
-            probs.join(ranks.select(F.col("address").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("address"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        )
-        spread = base + damping * dangling_mass / n
-        new = ranks.join(contrib, "address", "left").select(
-            "address",
-            "dangling",
-            (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev"),
+    base = vertices.select("address", F.lit(1.0 / n).alias("x"))
+    x = base
+    q = damping**rounds_per_pass
+    done = 0
+    while done < max_iter:
+        nxt = x
+        for _ in range(rounds_per_pass):
+            contrib = probs.join(nxt.select(F.col("address").alias("src"), "x"), "src").select(
+                "address", (F.col("p") * F.col("x")).alias("x")
+            )
+            nxt = base.unionByName(contrib).groupBy("address").agg(F.sum("x").alias("x"))
+        nxt = nxt.checkpoint()
+        done += rounds_per_pass
+        delta = (
+            nxt.join(x.select("address", F.col("x").alias("old")), "address")
+            .select(F.sum(F.abs(F.col("x") - F.col("old"))))
+            .first()[0]
         )
-        new = new.checkpoint()
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
-        ).first()
-        ranks = new.select("address", "dangling", "rank")
-        dangling_mass = stats["dm"]
-        if stats["delta"] < tol:
+        x = nxt
+        if delta is not None and q / (1.0 - q) * delta < tol:
             break
-    return ranks.select("address", "rank")
+    total = x.select(F.sum("x")).scalar()
+    return x.select("address", (F.col("x") / total).alias("rank"))
 
 
 def undirected_edges(transactions: DataFrame) -> DataFrame:
