@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
-from stakeledger.plans.load import load_table, schema_violation_report
+from stakeledger.plans.load import NotReady, load_table, schema_violation_report, wait_for_landing
+from stakeledger.sources import markers
 from stakeledger.sources.strict import SchemaViolation
 
 GOOD = [
@@ -78,3 +80,16 @@ def test_partition_comes_from_timestamp_not_folder(spark):
     _land(root, "2018-07-05", GOOD)
     out = load_table(spark, root, "balance_updates", os.path.join(root, "out", "bu"))
     assert sorted(str(r["block_date"]) for r in out.collect()) == ["2018-07-01", "2018-07-02"]
+
+
+def test_wait_for_landing_reports_missing_markers(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(NotReady):
+        wait_for_landing(spark, root, ["blocks"], "2018-07-01")
+    day = dt.date(2018, 7, 1)
+    marks = spark.createDataFrame([("blocks", day, 0)], "table_name string, block_date date, row_count bigint")
+    markers.write_markers(marks, root)
+    wait_for_landing(spark, root, ["blocks"], "2018-07-01")
+    with pytest.raises(NotReady) as err:
+        wait_for_landing(spark, root, ["blocks", "balance_updates"], "2018-07-01", timeout_s=0.2, poll_s=0.1)
+    assert [t for t, _ in err.value.missing] == ["balance_updates"]
