@@ -43,3 +43,9 @@ def test_conflicting_copies_go_to_quarantine(spark):
     cleaned, quarantine = deduplicate_operations(spark.createDataFrame(rows, DDL))
     assert [tuple(r) for r in cleaned.collect()] == [(1, 0, 0, 0, None, "a")]
     assert sorted(r["v"] for r in quarantine.collect()) == ["a", "b"]
+
+
+def test_unique_rows_skip_the_wide_shuffle(spark, data_dir):
+    tx = read_table(spark, os.path.join(data_dir, "sf0.01"), "transaction_operations")
+    plan = distinct_copies(tx)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
