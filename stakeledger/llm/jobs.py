@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeledger.llm.matrices import token_matrices
 from stakeledger.llm.mixing import mix_sources
+from stakeledger.llm.near_copies import group_near_copies
 from stakeledger.llm.neighbours import search_top
 from stakeledger.llm.packing import pack_documents
 from stakeledger.llm.sharding import shard_documents
 from stakeledger.llm.token_counts import count_tokens
+from stakeledger.llm.toxicity import score_toxicity
 from stakeledger.llm.vocabularies import read_vocabulary
 from stakeledger.llm.winnowing import fingerprint_documents
 from stakeledger.session import prepare
@@ -49,3 +51,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and how they hold up against an edit."""
     return fingerprint_documents(read_table(prepare(spark), root, "documents"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    prepare(spark)
+    return score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document."""
+    return group_near_copies(read_table(prepare(spark), root, "documents"))
