@@ -9,9 +9,9 @@ dynamic partition overwrite; a changed day that no longer has any row is
 overwritten with an empty result, so it stops holding rows.  Days whose
 files did not change are not read at all.
 
-Rows are assumed to lie in the day folder of their own UTC date, as the
-exporter writes them; the written partition is always recomputed from each
-row's timestamp.
+Rows normally lie in the day folder of their own UTC date.  Where some do not,
+rewriting one day could lose what another folder holds of it; the listing notes
+that, and then any change reloads the whole table.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeledger.functions.columns import utc_date
 from stakeledger.plans.load import load_table, remove_own_dir, stage_table
+from stakeledger.session import shared_root
 from stakeledger.sources import landing
 from stakeledger.sources.strict import SchemaViolation, typed_rows, violation_counts
 
-_LISTING_DDL = "path string, length bigint, modificationTime timestamp, block_date date"
+_LISTING_DDL = "path string, length bigint, modificationTime timestamp, block_date date, strays boolean"
 
 
 def list_landing(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
@@ -52,6 +54,23 @@ def changed_days(current: DataFrame, previous: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def has_strays(lines: DataFrame) -> bool:
+    """Whether any landing line lies in the folder of another day than its own."""
+    own = utc_date(F.get_json_object("value", "$.timestamp").try_cast("timestamp"))
+    return not lines.where(own != F.col("block_date")).isEmpty()
+
+
+def ingest_landing(spark: SparkSession, landing_root: str, table: str, table_path: str, checkpoint: str) -> DataFrame:
+    """Bring newly landed day files into the table, from where the last run with ``checkpoint`` stopped.
+
+    Days with new, changed or removed files are replaced as a whole, so a rerun
+    repeats nothing and a re-exported day is not added twice.  A line that breaks
+    the schema fails the run before anything is replaced; the next run tries the same
+    files again.
+    """
+    return late_day_refresh(spark, landing_root, table, table_path, f"{checkpoint.rstrip('/')}/listing")
+
+
 def late_day_refresh(
     spark: SparkSession, landing_root: str, table: str, table_path: str, state_path: str
 ) -> DataFrame:
@@ -59,24 +78,27 @@ def late_day_refresh(
 
     The first run (no listing yet) is a full strict load.
     """
-    current = list_landing(spark, landing_root, table).persist()
+    shared_root(spark)
+    current = list_landing(spark, landing_root, table).checkpoint()
+    strays = False
     try:
-        try:
-            previous = spark.read.schema(_LISTING_DDL).parquet(state_path)
-            previous.limit(1).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            previous = None
-        if previous is None:
+        previous = spark.read.schema(_LISTING_DDL).parquet(state_path).checkpoint()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        previous = None
+    days = None
+    if previous is not None:
+        days = [r["block_date"] for r in changed_days(current, previous).collect()]
+        strays = not previous.where("strays").isEmpty()
+    if days is None or days:
+        strays = strays or has_strays(landing.read_lines(spark, landing_root, table, days))
+        if days is None or strays:
             load_table(spark, landing_root, table, table_path)
+            strays = has_strays(landing.read_lines(spark, landing_root, table))
         else:
-            days = [r["block_date"] for r in changed_days(current, previous).collect()]
-            if days:
-                _rewrite_days(spark, landing_root, table, table_path, days)
-        current.write.mode("overwrite").parquet(state_path)
-    finally:
-        current.unpersist()
+            _rewrite_days(spark, landing_root, table, table_path, days)
+    current.withColumn("strays", F.lit(strays)).write.mode("overwrite").parquet(state_path)
     return spark.read.parquet(table_path)
 
 

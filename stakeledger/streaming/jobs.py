@@ -27,17 +27,14 @@ from stakeledger import schemas
 from stakeledger.functions.columns import is_effective, ledger_address
 from stakeledger.operators import flatten as FL
 from stakeledger.schemas import POSITION_KEY
-from stakeledger.sources import landing
-from stakeledger.sources.strict import parse_lines
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """A Parquet folder as a stream, ``max_files`` files per micro-batch, in file order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(path)
-    )
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet folder as a stream; ``max_files`` limits the files of a micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -177,49 +174,6 @@ def run_append(rows: DataFrame, sink: str, checkpoint: str) -> None:
     run_available(rows.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
 
 
-# Incremental ingest ---------------------------------------------------------
-
-def ingest_landing_stream(
-    spark: SparkSession,
-    landing_root: str,
-    table: str,
-    table_path: str,
-    checkpoint: str,
-    max_files: int = 1,
-) -> None:
-    """Bring newly landed day files of ``table`` into its day-partitioned Parquet table.
-
-    Lines are parsed strictly as in a batch load.  A line that breaks the
-    schema fails the micro-batch before it commits (the failure is raised
-    from an expression on a written column, so it cannot be pruned away);
-    the next run retries the same files.
-    """
-    lines = (
-        spark.readStream.format("text")
-        .option("maxFilesPerTrigger", max_files)
-        .load(landing.table_dir(landing_root, table))
-    )
-    lines = lines.where(F.trim(F.col("value")) != "")
-    parsed = parse_lines(lines.select("value"), table)
-    flags = [F.col(c) for c in parsed.columns if c.startswith("_m_") or c.startswith("_b_") or c == "_malformed"]
-    bad = flags[0]
-    for f in flags[1:]:
-        bad = bad | f
-    names = schemas.names_of(table)
-    guarded = parsed.select(
-        F.when(bad, F.raise_error(F.lit(f"schema violation in {table} landing files")))
-        .otherwise(F.col(names[0]))
-        .alias(names[0]),
-        *[F.col(c) for c in names[1:]],
-        "block_date",
-    )
-    run_available(
-        guarded.writeStream.format("parquet").outputMode("append").partitionBy("block_date"),
-        checkpoint,
-        table_path,
-    )
-
-
 # Jobs -----------------------------------------------------------------------
 #
 # Each job takes its streamed input folder, an output folder and a checkpoint

@@ -14,7 +14,7 @@ from stakeledger import schemas
 from stakeledger.functions.columns import utc_date
 from stakeledger.operators import ledger as L
 from stakeledger.plans.load import load_table
-from stakeledger.plans.refresh import late_day_refresh
+from stakeledger.plans.refresh import ingest_landing, late_day_refresh
 from stakeledger.sources import landing
 from stakeledger.sources.tables import read_table
 from stakeledger.streaming import jobs as S
@@ -25,7 +25,7 @@ def _days(df):
     return sorted(r["d"] for r in df.select(utc_date("timestamp").alias("d")).distinct().collect())
 
 
-def test_ingest_stream_resumes_and_equals_full_load(spark, data_dir):
+def test_ingest_resumes_and_equals_full_load(spark, data_dir):
     table = "balance_updates"
     df = read_table(spark, os.path.join(data_dir, "odd"), table).select(*schemas.names_of(table))
     days = _days(df)
@@ -33,12 +33,12 @@ def test_ingest_stream_resumes_and_equals_full_load(spark, data_dir):
     out, ck = os.path.join(root, "table"), os.path.join(root, "ck")
     half = days[: len(days) // 2]
     landing.write_days(df.where(utc_date("timestamp").isin(half)), os.path.join(root, "land"), table)
-    S.ingest_landing_stream(spark, os.path.join(root, "land"), table, out, ck, max_files=3)
+    ingest_landing(spark, os.path.join(root, "land"), table, out, ck)
     first = spark.read.parquet(out).count()
-    S.ingest_landing_stream(spark, os.path.join(root, "land"), table, out, ck, max_files=3)
+    ingest_landing(spark, os.path.join(root, "land"), table, out, ck)
     assert spark.read.parquet(out).count() == first
     landing.write_days(df.where(~utc_date("timestamp").isin(half)), os.path.join(root, "land"), table)
-    S.ingest_landing_stream(spark, os.path.join(root, "land"), table, out, ck, max_files=3)
+    ingest_landing(spark, os.path.join(root, "land"), table, out, ck)
     full = load_table(spark, os.path.join(root, "land"), table, os.path.join(root, "full"))
     assert sorted_rows(spark.read.parquet(out).collect()) == sorted_rows(full.select(*spark.read.parquet(out).columns).collect())
     assert spark.read.parquet(out).count() == df.count()
@@ -85,7 +85,7 @@ def test_streamed_dedup_keeps_one_row_per_key(spark, data_dir):
     assert got.count() == tx.select(*schemas.POSITION_KEY).distinct().count()
 
 
-def test_ingest_stream_fails_on_a_bad_line_and_commits_nothing(spark):
+def test_ingest_fails_on_a_bad_line_and_commits_nothing(spark):
     root = tempfile.mkdtemp(prefix="run-")
     land = os.path.join(root, "land", "balance_updates", "block_date=2018-07-01")
     os.makedirs(land)
@@ -97,6 +97,25 @@ def test_ingest_stream_fails_on_a_bad_line_and_commits_nothing(spark):
         )
     out, ck = os.path.join(root, "table"), os.path.join(root, "ck")
     with pytest.raises(Exception):
-        S.ingest_landing_stream(spark, os.path.join(root, "land"), "balance_updates", out, ck)
-    committed = os.path.join(out, "_spark_metadata")
-    assert not os.path.exists(committed) or not [f for f in os.listdir(committed) if not f.startswith(".")]
+        ingest_landing(spark, os.path.join(root, "land"), "balance_updates", out, ck)
+    assert not os.path.exists(out)
+
+
+def test_refresh_and_ingest_keep_rows_that_lie_in_another_day_folder(spark, data_dir):
+    table = "transaction_operations"
+    tx = read_table(spark, os.path.join(data_dir, "odd"), table).select(*schemas.names_of(table))
+    days = _days(tx)
+    root = tempfile.mkdtemp(prefix="run-")
+    land, out, ck = os.path.join(root, "land"), os.path.join(root, "table"), os.path.join(root, "ck")
+    day = utc_date("timestamp")
+    landing.write_days(tx, land, table)
+    ingest_landing(spark, land, table, out, ck)
+    # the first day's folder is exported again, with two rows of the second day
+    stray = tx.where(day == days[1]).limit(2)
+    landing.write_day(tx.where(day == days[0]).unionByName(stray), land, table, days[0])
+    late_day_refresh(spark, land, table, out, os.path.join(root, "state"))
+    landing.write_day(tx.where(day == days[0]).limit(1).unionByName(stray), land, table, days[0])
+    got = ingest_landing(spark, land, table, out, ck)
+    full = load_table(spark, land, table, os.path.join(root, "full"))
+    assert sorted_rows(got.collect()) == sorted_rows(full.select(*got.columns).collect())
+    assert got.where(F.col("block_date") == F.lit(days[1])).count() == tx.where(day == days[1]).count() + 2
