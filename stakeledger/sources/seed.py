@@ -23,15 +23,20 @@ RAW_MIGRATION_DDL = (
 
 
 def read_raw_migrations(spark: SparkSession, path: str) -> DataFrame:
-    """Records of JSON-array files; each file is one array, files are read in parallel."""
-    return spark.read.schema(RAW_MIGRATION_DDL).option("multiLine", "true").json(path)
+    """Records of JSON-array files; each file is one array, files are read in parallel.
+
+    A value that is not of its declared type fails the read.
+    """
+    return spark.read.schema(RAW_MIGRATION_DDL).option("multiLine", "true").option("mode", "FAILFAST").json(path)
 
 
 def normalize_migrations(raw: DataFrame) -> DataFrame:
     """Rename to the table's columns; a missing or null account gives a NULL address."""
+    given = F.col("timestamp").try_cast("timestamp")
+    readable = F.col("timestamp").isNull() | given.isNotNull()
     return raw.select(
         "level",
-        F.col("timestamp").try_cast("timestamp").alias("timestamp"),
+        F.when(readable, given).otherwise(F.raise_error(F.concat(F.lit("not a timestamp: "), "timestamp"))).alias("timestamp"),
         F.col("block").alias("block_hash"),
         "kind",
         F.col("account.address").alias("address"),

@@ -10,7 +10,7 @@ line:
 * ``missing_required``: a required column is absent or null;
 * ``bad_type``: a value is present but is not a value of the declared type
   (quoted integers are accepted, as they convert exactly);
-* ``malformed_line``: the line is not a JSON object.
+* ``malformed_line``: the line is not exactly one JSON object.
 
 Violations are counted with one global aggregate of per-column counters
 (a partial aggregate per task, one row in the end), then unpivoted into
@@ -37,6 +37,22 @@ class SchemaViolation(Exception):
         super().__init__(f"schema violations: {detail}")
 
 
+def one_object(line: Column) -> Column:
+    """The fields of a line that is exactly one JSON object, else NULL."""
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{_MAP}>")
+    return F.when((F.size(objects) == 1) & F.trim(line).startswith("{"), objects[0])
+
+
+def _not_a(typ: str, name: str, raw: Column) -> Column:
+    """Whether a value that can be cast is still no value of its type: a nested value as text, part of a timestamp."""
+    if typ == "timestamp":
+        return ~raw.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d")
+    if typ == "string":
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), f"$.{name}", "variant"))
+        return F.when(raw.rlike(r"^\s*[\[{]"), kind.rlike("^(OBJECT|ARRAY)")).otherwise(False)
+    return F.lit(False)
+
+
 def _array_bad(raw: Column, typ: str) -> Column:
     elem = typ[len("array<") : -1]
     parsed = F.from_json(raw, "array<string>")
@@ -53,7 +69,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     ``_b_<col>`` and ``_malformed``.
     """
     cols = schemas.columns_of(table)
-    parsed = lines.select(F.from_json(F.col("value"), _MAP).alias("_m"))
+    parsed = lines.select("value", one_object(F.col("value")).alias("_m"))
     out = []
     flags = [F.col("_m").isNull().alias("_malformed")]
     for name, typ, required in cols:
@@ -67,7 +83,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
             bad = _array_bad(raw, typ)
         else:
             typed = raw.try_cast(typ)
-            bad = raw.isNotNull() & typed.isNull()
+            bad = raw.isNotNull() & (typed.isNull() | _not_a(typ, name, raw))
         out.append(typed.alias(name))
         flags.append((F.col("_m").isNotNull() & bad).alias(f"_b_{name}"))
         if required:
@@ -95,7 +111,7 @@ def violation_counts(parsed: DataFrame, table: str) -> DataFrame:
     sums = parsed.agg(*[F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).alias(c) for c in flag_cols])
     long = sums.unpivot([], flag_cols, "flag", "lines")
     flag = F.col("flag")
-    column = F.when(flag == "_malformed", F.lit(None).cast("string")).otherwise(F.substring(flag, 4, 10_000))
+    column = F.when(flag == "_malformed", F.lit(None).cast("string")).otherwise(F.expr("substring(flag, 4)"))
     violation = (
         F.when(flag == "_malformed", F.lit("malformed_line"))
         .when(flag.startswith("_m_"), F.lit("missing_required"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ import pytest
 
 from stakeledger.plans.load import NotReady, load_table, schema_violation_report, wait_for_landing
 from stakeledger.sources import markers
+from stakeledger.sources.seed import normalize_migrations, read_raw_migrations
 from stakeledger.sources.strict import SchemaViolation
 
 GOOD = [
@@ -50,6 +52,10 @@ def test_each_violation_is_counted(spark):
         ' "kind": "contract", "change": 1.5}',
         '{"level": 5, "timestamp": ',
         "[1, 2]",
+        GOOD[0] + " trailing text",
+        GOOD[0] + ", " + GOOD[1],
+        GOOD[0].replace('"tz1a"', '{"address": "tz1a"}'),
+        GOOD[0].replace("2018-07-01T10:00:00.123456Z", "2018"),
     ]
     _land(root, "2018-07-01", GOOD + bad)
     got = {
@@ -60,7 +66,9 @@ def test_each_violation_is_counted(spark):
         ("block_hash", "missing_required"): 1,
         ("level", "bad_type"): 1,
         ("change", "bad_type"): 1,
-        (None, "malformed_line"): 2,
+        ("contract", "bad_type"): 1,
+        ("timestamp", "bad_type"): 1,
+        (None, "malformed_line"): 4,
     }
 
 
@@ -93,3 +101,13 @@ def test_wait_for_landing_reports_missing_markers(spark):
     with pytest.raises(NotReady) as err:
         wait_for_landing(spark, root, ["blocks", "balance_updates"], "2018-07-01", timeout_s=0.2, poll_s=0.1)
     assert [t for t, _ in err.value.missing] == ["balance_updates"]
+
+
+def test_seed_fails_on_unreadable_values(spark):
+    good = {"level": 1, "timestamp": "2018-07-01T00:00:00Z", "block": "B", "kind": "invoice", "balanceChange": 5}
+    for change in ({"balanceChange": "five"}, {"timestamp": "soon"}):  # made-up broken records
+        path = os.path.join(tempfile.mkdtemp(prefix="run-"), "raw.json")
+        with open(path, "w", encoding="utf-8") as fh:
+            json.dump([good, good | change], fh)
+        with pytest.raises(Exception):
+            normalize_migrations(read_raw_migrations(spark, path)).collect()
