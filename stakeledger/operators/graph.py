@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeledger.functions.columns import is_applied
+from stakeledger.operators.components import connected_components
 from stakeledger.operators.dedup import distinct_copies
-from stakeledger.session import shared_root
+from stakeledger.session import fresh_dir, shared_root
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -48,7 +49,6 @@ def pagerank(
     transactions: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iter: int = 2000,
     rounds_per_pass: int = 10,
 ) -> DataFrame:
     """PageRank of the weighted transfer graph, ranks summing to 1.
@@ -83,8 +83,7 @@ def pagerank(
     base = vertices.select("address", F.lit(1.0 / n).alias("x"))
     x = base
     q = damping**rounds_per_pass
-    done = 0
-    while done < max_iter:
+    while True:
         nxt = x
         for _ in range(rounds_per_pass):
             contrib = probs.join(nxt.select(F.col("address").alias("src"), "x"), "src").select(
@@ -92,63 +91,30 @@ def pagerank(
             )
             nxt = base.unionByName(contrib).groupBy("address").agg(F.sum("x").alias("x"))
         nxt = nxt.checkpoint()
-        done += rounds_per_pass
         delta = (
             nxt.join(x.select("address", F.col("x").alias("old")), "address")
             .select(F.sum(F.abs(F.col("x") - F.col("old"))))
             .first()[0]
         )
         x = nxt
-        if delta is not None and q / (1.0 - q) * delta < tol:
+        if q / (1.0 - q) * delta < tol:
             break
     total = x.select(F.sum("x")).scalar()
     return x.select("address", (F.col("x") / total).alias("rank"))
 
 
-def undirected_edges(transactions: DataFrame) -> DataFrame:
-    """Distinct undirected pairs of addresses linked by an applied transfer, both directions."""
-    edges = transfer_edges(transactions).where(F.col("src") != F.col("dst")).select("src", "dst")
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+def transfer_components(transactions: DataFrame) -> DataFrame:
+    """Clusters of addresses linked by applied transfers in either direction.
 
-
-def connected_components(spark: SparkSession, transactions: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Cluster addresses linked by applied transfers in either direction.
-
-    Each vertex starts labelled with itself.  A round takes the smallest
-    label among the vertex and its neighbours, then jumps once to the label
-    of that label (pointer jumping), which shortens chains quickly.  The
-    component id is the smallest address of the component.
+    ``component`` is the smallest address of the cluster and ``size`` its number
+    of addresses.  Transfers with a NULL end link nothing.
     """
-    _ensure_checkpoint_dir(spark)
-    edges = undirected_edges(transactions).checkpoint()
-    labels = transfer_nodes(transactions).select("address", F.col("address").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = (
-            edges.join(labels.select(F.col("address").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("address"))
-            .agg(F.min("label").alias("nbr_label"))
-        )
-        step = labels.join(nbr, "address", "left").select(
-            "address", F.least(F.col("label"), F.coalesce(F.col("nbr_label"), F.col("label"))).alias("label")
-        )
-        jumped = step.alias("a").join(
-            step.select(F.col("address").alias("l_addr"), F.col("label").alias("l_label")),
-            F.col("a.label") == F.col("l_addr"),
-            "left",
-        ).select(
-            "address",
-            F.least(F.col("label"), F.coalesce(F.col("l_label"), F.col("label"))).alias("label"),
-        )
-        new = jumped.checkpoint()
-        changed = new.join(labels.select("address", F.col("label").alias("old")), "address").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("address", F.col("label").alias("component"), "component_size")
+    edges = transfer_edges(transactions).select("src", "dst").checkpoint()
+    linked = connected_components(edges)
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    labels = nodes.join(linked, "id", "left").select(F.col("id").alias("address"), F.coalesce("component", "id").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("address", "component", "size")
 
 
 def top_sender(transactions: DataFrame) -> DataFrame:
@@ -158,25 +124,24 @@ def top_sender(transactions: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("source").asc()).limit(1).select(F.col("source").alias("address"))
 
 
-def hops_from_top_sender(spark: SparkSession, transactions: DataFrame, max_hops: int = 10_000) -> DataFrame:
-    """Breadth-first hop distance from the busiest sender along directed transfer edges."""
+def hops_from_top_sender(spark: SparkSession, transactions: DataFrame) -> DataFrame:
+    """Breadth-first hop distance from the busiest sender along directed transfer edges.
+
+    Each hop appends the addresses it reaches to a table in the shared folder,
+    until there are no more.
+    """
     _ensure_checkpoint_dir(spark)
     edges = transfer_edges(transactions).select("src", "dst").checkpoint()
-    frontier = top_sender(transactions).checkpoint()
-    visited = frontier.select("address", F.lit(0).cast("bigint").alias("hops"))
-    for hop in range(1, max_hops + 1):
-        reached = (
-            frontier.join(edges, frontier["address"] == edges["src"])
-            .select(F.col("dst").alias("address"))
-            .distinct()
-            .join(visited, "address", "left_anti")
-            .checkpoint()
-        )
-        if reached.limit(1).count() == 0:
-            break
-        visited = visited.unionByName(reached.select("address", F.lit(hop).cast("bigint").alias("hops"))).checkpoint()
-        frontier = reached
-    return visited
+    path = fresh_dir(spark, "hops")
+    frontier, hop = top_sender(transactions).checkpoint(), 0
+    frontier.select("address", F.lit(hop).cast("bigint").alias("hops")).write.parquet(path)
+    while not frontier.isEmpty():
+        hop += 1
+        seen = spark.read.parquet(path)
+        ends = frontier.join(edges, frontier["address"] == edges["src"]).select(F.col("dst").alias("address")).distinct()
+        frontier = ends.join(seen, "address", "left_anti").checkpoint()
+        frontier.select("address", F.lit(hop).cast("bigint").alias("hops")).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def creator_links(originations: DataFrame) -> DataFrame:
@@ -193,32 +158,34 @@ def creator_links(originations: DataFrame) -> DataFrame:
     return made.groupBy("contract").agg(F.min_by("source", "pos").alias("creator"))
 
 
-def contract_root_creator(spark: SparkSession, originations: DataFrame, max_rounds: int = 64) -> DataFrame:
+def contract_root_creator(spark: SparkSession, originations: DataFrame) -> DataFrame:
     """For each originated contract, the first creator on its chain that was not originated here.
 
     Pointer jumping: every round replaces each row's current ancestor by that
-    ancestor's own current ancestor and adds the depths, so chains of length
-    ``L`` resolve in about ``log2(L)`` rounds.  A chain that never leaves the
-    originated contracts (a cycle) ends with a NULL root.
+    ancestor's own current ancestor and adds the depths, so a chain of length
+    ``L`` resolves in about ``log2(L)`` rounds.  No chain is longer than the number
+    of contracts; what is still open by then goes in a circle and has a NULL
+    root and depth.
     """
     _ensure_checkpoint_dir(spark)
-    cur = creator_links(originations).select(
-        "contract", F.col("creator").alias("root"), F.lit(1).cast("bigint").alias("depth")
+    links = creator_links(originations).checkpoint()
+    known = links.select(F.col("contract").alias("creator")).distinct()
+    above = known.withColumn("open", F.lit(True))
+    chains = links.join(above, "creator", "left").select(
+        "contract", F.col("creator").alias("root"), F.lit(1).cast("bigint").alias("depth"), F.coalesce("open", F.lit(False)).alias("open")
     ).checkpoint()
-    for _ in range(max_rounds):
-        anc = cur.select(F.col("contract").alias("a_contract"), F.col("root").alias("a_root"), F.col("depth").alias("a_depth"))
-        joined = cur.join(anc, cur["root"] == anc["a_contract"], "left")
-        pending = joined.where(F.col("a_contract").isNotNull()).limit(1).count()
-        if pending == 0:
-            return cur
-        cur = joined.select(
+    for _ in range(links.count().bit_length()):
+        if chains.where("open").isEmpty():
+            break
+        further = chains.select(
+            F.col("contract").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("still")
+        )
+        chains = chains.join(further, "root", "left").select(
             "contract",
-            F.when(F.col("a_contract").isNotNull(), F.col("a_root")).otherwise(F.col("root")).alias("root"),
-            (F.col("depth") + F.coalesce(F.col("a_depth"), F.lit(0))).cast("bigint").alias("depth"),
+            F.when(F.col("open"), F.col("next")).otherwise(F.col("root")).alias("root"),
+            (F.col("depth") + F.when(F.col("open"), F.col("more")).otherwise(0)).alias("depth"),
+            (F.col("open") & F.coalesce("still", F.lit(False))).alias("open"),
         ).checkpoint()
-    ids = cur.select(F.col("contract").alias("a_contract"))
-    return cur.join(ids, cur["root"] == ids["a_contract"], "left").select(
-        "contract",
-        F.when(F.col("a_contract").isNull(), F.col("root")).alias("root"),
-        "depth",
+    return chains.select(
+        "contract", F.when(~F.col("open"), F.col("root")).alias("root"), F.when(~F.col("open"), F.col("depth")).alias("depth")
     )

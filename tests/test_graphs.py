@@ -59,7 +59,7 @@ def test_pagerank_matches_power_iteration(spark):
 
 def test_components_match_union_find(spark):
     edges = _random_edges(5, n_nodes=40, n_edges=30)
-    got = {r["address"]: r["component"] for r in GR.connected_components(spark, _transfers(spark, edges)).collect()}
+    got = {r["address"]: r["component"] for r in GR.transfer_components(_transfers(spark, edges)).collect()}
     parent = {}
 
     def find(x):
@@ -123,3 +123,20 @@ def test_contract_root_creator_follows_chains(spark):
         "KT1d": ("tz1root", 3),
         "KT1e": ("tz1root", 4),
     }
+
+
+def test_long_path_is_one_component(spark):
+    path = [f"tz{i:03d}" for i in range(300)]
+    order = [path[0], *reversed(path[1:])]  # the smallest address at one end, then descending
+    rows = GR.transfer_components(_transfers(spark, list(zip(order, order[1:])) + [("alone", None), ("self", "self")])).collect()
+    assert {(r["component"], r["size"]) for r in rows} == {("tz000", 300), ("self", 1)} and len(rows) == 301
+
+
+def test_creators_in_a_circle_have_no_root(spark):
+    ddl = (
+        "level bigint, operation_group_index bigint, operation_index bigint, content_index bigint, "
+        "internal_operation_index bigint, source string, status string, originated_contracts array<string>"
+    )
+    rows = [(1, 3, 0, 0, 0, "KT1b", "applied", ["KT1a", "KT1c"]), (2, 3, 0, 0, 0, "KT1a", "applied", ["KT1b"])]
+    got = {r["contract"]: r["root"] for r in GR.contract_root_creator(spark, spark.createDataFrame(rows, ddl)).collect()}
+    assert got == {"KT1a": None, "KT1b": None, "KT1c": None}
