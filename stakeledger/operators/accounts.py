@@ -107,44 +107,21 @@ def operation_counts_by_kind_daily(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def unrevealed_spenders(frames: dict[str, DataFrame]) -> DataFrame:
-    """Implicit accounts whose first applied manager operation precedes any applied reveal.
+    """``tz`` accounts whose first applied top-level spending comes before any applied reveal of their key.
 
-    Only top-level contents of ``tz`` accounts count (contracts never reveal a
-    key).  Positions compare by ``(level, operation_group_index,
-    operation_index, content_index)``.  ``reveal_level`` is NULL when the
-    account never revealed.
+    Spending is a transaction, delegation or origination.  Positions compare by
+    the position key.  ``reveal_level`` is NULL when the account never revealed.
     """
-    pos_cols = ["level", "operation_group_index", "operation_index", "content_index"]
-
-    def applied_top(df: DataFrame) -> DataFrame:
-        return df.where(
-            (F.col("status") == "applied")
-            & F.col("internal_operation_index").isNull()
-            & F.col("source").startswith("tz")
-        )
-
-    spends = reduce(
-        DataFrame.unionByName,
-        [
-            applied_top(frames[k]).select("source", *pos_cols, F.lit(k).alias("kind"))
-            for k in ("transaction", "delegation", "origination")
-            if k in frames
-        ],
-    )
-    first_spend = spends.groupBy("source").agg(
-        F.min(F.struct(*pos_cols, "kind")).alias("s")
-    )
-    first_reveal = (
-        applied_top(frames["reveal"])
-        .groupBy("source")
-        .agg(F.min(F.struct(*pos_cols)).alias("r"))
-    )
-    joined = first_spend.join(first_reveal, "source", "left")
-    spend_pos = F.struct(*[F.col(f"s.{c}") for c in pos_cols])
-    reveal_pos = F.struct(*[F.col(f"r.{c}") for c in pos_cols])
-    return joined.where(F.col("r").isNull() | (spend_pos < reveal_pos)).select(
-        F.col("source").alias("address"),
-        F.col("s.level").alias("first_level"),
-        F.col("s.kind").alias("first_kind"),
-        F.col("r.level").alias("reveal_level"),
+    position = F.struct("level", "operation_group_index", "operation_index", "content_index")
+
+    def first(kind: str) -> DataFrame:
+        top = frames[kind].where((F.col("status") == "applied") & F.col("internal_operation_index").isNull())
+        return top.where(F.col("source").rlike("^tz[123]")).groupBy("source").agg(F.min(position).alias("first"))
+
+    spent = reduce(DataFrame.unionByName, [first(k) for k in ("transaction", "delegation", "origination")])
+    spent = spent.groupBy("source").agg(F.min("first").alias("use"))
+    revealed = first("reveal").withColumnRenamed("first", "reveal")
+    late = F.col("reveal").isNull() | (F.col("use") < F.col("reveal"))
+    return spent.join(revealed, "source", "left").where(late).select(
+        "source", F.col("use.level").alias("first_use_level"), F.col("reveal.level").alias("reveal_level")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeledger.functions.columns import is_applied
@@ -142,38 +142,23 @@ def fee_reconciliation(frames: dict[str, DataFrame], updates: DataFrame) -> Data
 def transfer_reconciliation(transactions: DataFrame, updates: DataFrame) -> DataFrame:
     """Applied transfers whose result updates do not move ``amount`` from source to destination.
 
-    For each applied transfer (identical repeats once), ``debited`` is minus
-    the negative result changes of the source and ``credited`` the positive
-    result changes of the destination, matched on the full position key
-    (NULLs equal).  A self-transfer is checked on its net change being 0.
+    Only transfers of more than 0 between different accounts are checked;
+    identical repeats of transfers and updates count once.  All result updates
+    of an account at the transfer's position are summed; without any the
+    change is 0.
     """
     key = list(POSITION_KEY)
-    tx = transactions.where(is_applied()).select(*key, "source", "destination", "amount").distinct()
-    results = distinct_copies(
-        updates.where(
-            F.col("type").isin("operation_result", "internal_operation_result") & (F.col("kind") == "contract")
-        ),
-        UPDATE_KEY,
-    )
-    res = results.select(*key, F.col("contract"), F.col("change"))
-    cond = reduce(lambda a, b: a & b, [tx[k].eqNullSafe(res[k]) for k in key])
-    joined = tx.join(res, cond, "left")
-    agg_key = [tx[k] for k in key]
-    sums = joined.groupBy(*agg_key, tx["source"], tx["destination"], tx["amount"]).agg(
-        F.sum(F.when((F.col("contract") == F.col("source")) & (F.col("change") < 0), -F.col("change")).otherwise(0)).alias("debited"),
-        F.sum(F.when((F.col("contract") == F.col("destination")) & (F.col("change") > 0), F.col("change")).otherwise(0)).alias("credited"),
-        F.sum(F.when(F.col("contract") == F.col("source"), F.col("change")).otherwise(0)).alias("net_source"),
-    )
-    amount = F.coalesce(F.col("amount"), F.lit(0))
-    self_transfer = F.col("source").eqNullSafe(F.col("destination"))
-    bad = F.when(self_transfer, F.col("net_source") != 0).otherwise(
-        (F.col("debited") != amount) | (F.col("credited") != amount)
-    )
-    return sums.where(bad).select(
-        *key,
-        "source",
-        "destination",
-        "amount",
-        F.col("debited").cast("bigint").alias("debited"),
-        F.col("credited").cast("bigint").alias("credited"),
+    moved = (F.col("amount") > 0) & ~F.col("source").eqNullSafe(F.col("destination"))
+    tx = transactions.where(is_applied() & moved).select(*key, "source", "destination", "amount").distinct()
+    results = distinct_copies(updates.where(F.col("type").isin("operation_result", "internal_operation_result")), UPDATE_KEY)
+    res = results.select(*key, "contract", "change")
+    same = reduce(lambda a, b: a & b, [tx[k].eqNullSafe(res[k]) for k in key])
+
+    def change_of(side: str) -> Column:
+        return F.sum(F.when(F.col("contract") == F.col(side), F.col("change")).otherwise(0)).cast("bigint")
+
+    sums = tx.join(res, same, "left").groupBy(*[tx[k] for k in key], "source", "destination", "amount").agg(
+        change_of("source").alias("source_change"), change_of("destination").alias("destination_change")
     )
+    wrong = (F.col("source_change") != -F.col("amount")) | (F.col("destination_change") != F.col("amount"))
+    return sums.where(wrong).select(*key, "amount", "source_change", "destination_change")

@@ -27,20 +27,14 @@ def biggest_transactions(transactions: DataFrame, k: int = 1000) -> DataFrame:
 
 
 def transfer_volume_daily(transactions: DataFrame) -> DataFrame:
-    """Per UTC day: count, total and largest applied amount, top-level and internal apart."""
-    top = F.col("internal_operation_index").isNull()
-    amount = F.col("amount")
-    return (
-        applied_transfers(transactions)
-        .groupBy(utc_date("timestamp").alias("date"))
-        .agg(
-            F.sum(F.when(top, 1).otherwise(0)).cast("bigint").alias("top_level_transfers"),
-            F.coalesce(F.sum(F.when(top, amount)), F.lit(0)).cast("bigint").alias("top_level_volume"),
-            F.max(F.when(top, amount)).alias("top_level_largest"),
-            F.sum(F.when(~top, 1).otherwise(0)).cast("bigint").alias("internal_transfers"),
-            F.coalesce(F.sum(F.when(~top, amount)), F.lit(0)).cast("bigint").alias("internal_volume"),
-            F.max(F.when(~top, amount)).alias("internal_largest"),
-        )
+    """Per UTC day, top-level and internal apart: count, total and largest applied amount, and senders."""
+    return applied_transfers(transactions).groupBy(
+        utc_date("timestamp").alias("date"), F.col("internal_operation_index").isNotNull().alias("internal")
+    ).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.sum("amount").cast("bigint").alias("volume"),
+        F.max("amount").alias("max_amount"),
+        F.count_distinct("source").alias("senders"),
     )
 
 
@@ -61,20 +55,16 @@ def gas_usage_daily(transactions: DataFrame) -> DataFrame:
 
 
 def whale_transfers_daily(transactions: DataFrame, threshold: int) -> DataFrame:
-    """Per UTC day and sender: applied transfers of at least ``threshold`` micro-units.
+    """Per UTC day: applied transfers of at least ``threshold`` micro-units and how many accounts sent them.
 
-    One row per (date, source) rather than a per-day list of senders, so no
-    group is ever gathered into one value.
+    Identical repeated rows count once.
     """
-    return (
-        applied_transfers(transactions)
-        .where(F.col("amount") >= F.lit(threshold))
-        .groupBy(utc_date("timestamp").alias("date"), "source")
-        .agg(
-            F.count(F.lit(1)).alias("transfers"),
-            F.sum("amount").cast("bigint").alias("volume"),
-            F.max("amount").alias("largest"),
-        )
+    large = distinct_copies(applied_transfers(transactions).where(F.col("amount") >= threshold))
+    return large.groupBy(utc_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.sum("amount").cast("bigint").alias("volume"),
+        F.count_distinct("source").alias("senders"),
+        F.max("amount").alias("largest"),
     )
 
 
@@ -168,41 +158,23 @@ def baker_payout_batches(transactions: DataFrame, blocks: DataFrame, min_transfe
 
 # Sketches -------------------------------------------------------------------
 
-# Groups whose sketch estimate is below this size are counted exactly: a
-# HyperLogLog register collision among a handful of values is a large
-# relative error, and exact counting of a small group is cheap.
-EXACT_BELOW = 10_000
-
+#: Registers of a sketch, as a power of two: a standard error of about 0.8%.
+SKETCH_BITS = 14
 
-def distinct_estimate(pairs: DataFrame, key: str, value: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct non-NULL ``value`` per ``key``: HyperLogLog++ for large groups, exact for small ones.
 
-    The sketch pass is one partially aggregated ``groupBy``; only the rows of
-    groups estimated below ``exact_below`` are de-duplicated exactly, in a
-    second pass restricted to those keys by a semi-join.
-    """
-    est = pairs.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (
-        pairs.where(F.col(value).isNotNull())
-        .join(small, key, "left_semi")
-        .select(key, value)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, key, "left").select(
-        key, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("estimate")
-    )
+def distinct_estimate(pairs: DataFrame, key: str, value: str) -> DataFrame:
+    """Estimated distinct non-NULL ``value`` per ``key``, in one partially aggregated pass."""
+    sketch = F.hll_sketch_agg(value, F.lit(SKETCH_BITS))
+    return pairs.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
-def approx_active_addresses_daily(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_addresses_daily(transactions: DataFrame) -> DataFrame:
     """Estimated distinct senders and receivers per UTC day."""
     applied = applied_transfers(transactions).select(
         utc_date("timestamp").alias("date"), "source", "destination"
     )
     sides = applied.select("date", F.explode(F.array("source", "destination")).alias("address"))
-    return distinct_estimate(sides, "date", "address", rsd).withColumnRenamed("estimate", "active_addresses")
+    return distinct_estimate(sides, "date", "address").withColumnRenamed("estimate", "active_addresses")
 
 
 def approx_amount_quantiles_daily(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -240,9 +212,9 @@ def approx_heavy_senders(transactions: DataFrame, share: float = 0.01) -> DataFr
     )
 
 
-def approx_distinct_callers_per_contract(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_callers_per_contract(transactions: DataFrame) -> DataFrame:
     """Per contract: exact calls (any status, repeats counted) and estimated distinct callers."""
     calls = contract_calls(transactions).select("destination", "source")
     counts = calls.groupBy("destination").agg(F.count(F.lit(1)).alias("calls"))
-    callers = distinct_estimate(calls, "destination", "source", rsd).withColumnRenamed("estimate", "callers")
+    callers = distinct_estimate(calls, "destination", "source").withColumnRenamed("estimate", "callers")
     return counts.join(callers, "destination").select("destination", "calls", "callers")

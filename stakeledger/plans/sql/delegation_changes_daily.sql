@@ -1,17 +1,17 @@
 -- Per UTC day and delegate: sources that moved to it and sources that moved away.
 WITH d AS (SELECT DISTINCT * FROM delegation_operations WHERE status = 'applied'),
 moves AS (
-    SELECT CAST(timezone('UTC', timestamp) AS DATE) AS date, delegate AS new_delegate,
+    SELECT CAST(timezone('UTC', timestamp) AS DATE) AS date, source, delegate AS new_delegate,
            LAG(delegate) OVER (PARTITION BY source ORDER BY level, operation_group_index, operation_index,
                                 content_index, internal_operation_index NULLS FIRST) AS old_delegate
     FROM d
 ),
 changes AS (
-    SELECT date, new_delegate AS delegate, 1 AS g, 0 AS l FROM moves
+    SELECT date, new_delegate AS delegate, source AS g, NULL AS l FROM moves
     WHERE new_delegate IS DISTINCT FROM old_delegate AND new_delegate IS NOT NULL
     UNION ALL
-    SELECT date, old_delegate, 0, 1 FROM moves
+    SELECT date, old_delegate, NULL, source FROM moves
     WHERE new_delegate IS DISTINCT FROM old_delegate AND old_delegate IS NOT NULL
 )
-SELECT date, delegate, CAST(SUM(g) AS BIGINT) AS gained, CAST(SUM(l) AS BIGINT) AS lost
+SELECT date, delegate, COUNT(DISTINCT g) AS gained, COUNT(DISTINCT l) AS lost
 FROM changes GROUP BY date, delegate

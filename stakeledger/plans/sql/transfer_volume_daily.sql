@@ -1,10 +1,6 @@
--- Per UTC day: applied transfer counts, totals and maxima, top-level and internal apart.
-SELECT CAST(timezone('UTC', timestamp) AS DATE) AS date,
-       CAST(SUM(CASE WHEN internal_operation_index IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS top_level_transfers,
-       CAST(COALESCE(SUM(CASE WHEN internal_operation_index IS NULL THEN amount END), 0) AS BIGINT) AS top_level_volume,
-       MAX(CASE WHEN internal_operation_index IS NULL THEN amount END) AS top_level_largest,
-       CAST(SUM(CASE WHEN internal_operation_index IS NULL THEN 0 ELSE 1 END) AS BIGINT) AS internal_transfers,
-       CAST(COALESCE(SUM(CASE WHEN internal_operation_index IS NOT NULL THEN amount END), 0) AS BIGINT) AS internal_volume,
-       MAX(CASE WHEN internal_operation_index IS NOT NULL THEN amount END) AS internal_largest
+-- Per UTC day, top-level and internal apart: applied transfer counts, totals, maxima and senders.
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS date, internal_operation_index IS NOT NULL AS internal,
+       COUNT(*) AS transfers, CAST(SUM(amount) AS BIGINT) AS volume, MAX(amount) AS max_amount,
+       COUNT(DISTINCT source) AS senders
 FROM transaction_operations WHERE status = 'applied'
-GROUP BY 1
+GROUP BY 1, 2

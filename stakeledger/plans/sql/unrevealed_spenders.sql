@@ -17,7 +17,7 @@ WITH spends AS (
     FROM reveal_operations WHERE status = 'applied' AND internal_operation_index IS NULL AND starts_with(source, 'tz')
     GROUP BY source
 )
-SELECT f.source AS address, f.s.level AS first_level, f.s.kind AS first_kind, r.r.level AS reveal_level
+SELECT f.source, f.s.level AS first_use_level, r.r.level AS reveal_level
 FROM first_spend f LEFT JOIN first_reveal r USING (source)
 WHERE r.r IS NULL
    OR struct_pack(level := f.s.level, g := f.s.g, o := f.s.o, c := f.s.c) < r.r
