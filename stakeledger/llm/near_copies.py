@@ -22,11 +22,12 @@ from stakeledger.session import fresh_dir, shared_root
 
 WORDS = 5
 BANDS, BAND_PLACES = 24, 5
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 #: Sorts after every id.
 NO_ID = 2**63 - 1
 TURN_STEP = 0xD1342543DE82EF95
-SIGNED = "doc_id long, digest binary, shingles array<int>, bands array<long>"
+PARITIES = 256
+SIGNED = "doc_id long, digest binary, shingles array<int>, bands array<long>, parities array<long>"
 
 
 def signatures(shingles: np.ndarray, weights: np.ndarray, text: np.ndarray, n_texts: int, places: int) -> np.ndarray:
@@ -55,8 +56,12 @@ def signatures(shingles: np.ndarray, weights: np.ndarray, text: np.ndarray, n_te
     return chosen.reshape(-1, places)
 
 
-def sign(texts: list[str], width: int) -> tuple[list[bytes], list[np.ndarray], np.ndarray]:
-    """For each text: a digest of its words, its distinct shingles, the keys of its bands."""
+def sign(texts: list[str], width: int) -> tuple[list[bytes], list[np.ndarray], np.ndarray, np.ndarray]:
+    """For each text: a digest of its words, its distinct shingles, the keys of its bands, its parities.
+
+    A parity is whether an odd number of shingles fall on it.  Two texts differ in
+    few of them if they differ in few shingles.
+    """
     words, counts = word_hashes(texts)
     found, text = shingle_hashes(words, counts, width)
     order = np.lexsort((found, text))
@@ -75,7 +80,10 @@ def sign(texts: list[str], width: int) -> tuple[list[bytes], list[np.ndarray], n
         for t, n, e in zip(texts, counts, word_ends)
     ]
     short = (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    return digests, np.split(short, np.cumsum(np.bincount(text, minlength=len(texts)))[:-1]), keys.view(np.int64)
+    on = (text * PARITIES + (short.view(np.uint32) % PARITIES)).astype(np.int64)
+    odd = np.bincount(on, minlength=len(texts) * PARITIES).reshape(-1, PARITIES) % 2
+    parities = np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+    return digests, np.split(short, np.cumsum(np.bincount(text, minlength=len(texts)))[:-1]), keys.view(np.int64), parities
 
 
 def signed(docs: DataFrame, width: int) -> DataFrame:
@@ -86,7 +94,7 @@ def signed(docs: DataFrame, width: int) -> DataFrame:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = batch.column(0)
             for at, until in slices(texts):
-                digests, shingles, keys = sign(texts[at:until], width)
+                digests, shingles, keys, parities = sign(texts[at:until], width)
                 sizes = np.array([len(s) for s in shingles])
                 bands = np.where(sizes > 0, BANDS, 0)
                 yield pa.RecordBatch.from_arrays(
@@ -95,8 +103,9 @@ def signed(docs: DataFrame, width: int) -> DataFrame:
                         pa.array(digests, pa.binary()),
                         pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), np.concatenate(shingles)),
                         pa.ListArray.from_arrays(np.r_[0, np.cumsum(bands)].astype(np.int32), keys[sizes > 0].ravel()),
+                        pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * parities.shape[1], parities.ravel()),
                     ],
-                    ["doc_id", "digest", "shingles", "bands"],
+                    ["doc_id", "digest", "shingles", "bands", "parities"],
                 )
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(rows, SIGNED)
@@ -125,6 +134,40 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return both.where(close).where(shared * (1 + threshold) >= threshold * sizes).select("a", "b")
 
 
+def rare_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts in different classes that may be as alike as ``threshold``.
+
+    ``texts`` has ``id``, ``class``, ``shingles`` and ``parities``.  With the shingles in order of
+    rarity, two texts that alike must share one among the first few of each, as many
+    as a text can lose and still reach the threshold.  A passage that many texts have
+    is at the end of that order and brings no pairs.  Only members outside the
+    largest class of a shingle look for partners, so a large class costs nothing.
+    Pairs whose parities differ in more places than those of alike texts do (three
+    standard deviations above what the threshold allows) are left out at once.
+    """
+    words = texts.select("id", "class", F.size("shingles").alias("n"), "parities", F.explode("shingles").alias("shingle"))
+    usual = words.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    ordered = words.join(usual, "shingle").groupBy("id", "class", "n", "parities").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("all")
+    )
+    first = F.slice("all", F.lit(1), (F.col("n") - F.ceil(F.col("n") * threshold) + 1).cast("int"))
+    own = [F.col("parities")[i].alias(f"own_{i}") for i in range(PARITIES // 64)]
+    keys = ordered.select("id", "class", "n", *own, F.explode(first).alias("of")).select("*", "of.shingle").drop("of").checkpoint()
+    classes = keys.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("members"))
+    mixed = classes.groupBy("shingle").agg(F.max_by("class", F.struct("members", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"))
+    seekers = keys.join(mixed.where("classes > 1"), "shingle").where("class <> largest").drop("largest", "classes")
+    others = keys.select(
+        "shingle", F.col("id").alias("b"), F.col("class").alias("other"), F.col("n").alias("size"),
+        *[F.col(f"own_{i}").alias(f"its_{i}") for i in range(PARITIES // 64)],
+    )
+    alike = F.least("n", "size") >= threshold * F.greatest("n", "size")
+    may_differ = (F.col("n") + F.col("size")) * ((1 - threshold) / (1 + threshold))
+    expected = PARITIES / 2 * (1 - F.pow(F.lit(1 - 2 / PARITIES), may_differ))
+    differ = sum(F.bit_count(F.col(f"own_{i}").bitwiseXOR(F.col(f"its_{i}"))) for i in range(PARITIES // 64))
+    close = differ <= expected + 3 * F.sqrt(expected)
+    return seekers.join(others, "shingle").where((F.col("class") != F.col("other")) & alike & close).select(F.col("id").alias("a"), "b")
+
+
 def group_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = WORDS) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document: the smallest id among its near copies.
 
@@ -136,9 +179,10 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = WORD
     class of their exact copies, if any; an empty table gives no rows.
 
     Texts with equal words are one text from the start.  Texts that share a band
-    are compared with one of them at first, three times with another choice; what
-    that leaves apart is compared in full.  So a large group of near copies takes
-    few comparisons, and no link within a band is lost.
+    are first compared with one of them, twice with another choice, which joins
+    large groups in few comparisons.  Texts that still share a band with another
+    class are then compared wherever their rare shingles allow a link, so none
+    within a band is lost.
     """
     spark = docs.sparkSession
     shared_root(spark)
@@ -146,7 +190,7 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = WORD
     signed(docs, width).write.parquet(path)
     rows = spark.read.parquet(path)
     ids = rows.groupBy("digest").agg(F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("id")).checkpoint()
-    texts = rows.select("doc_id", "shingles", "bands").join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    texts = rows.select("doc_id", "shingles", "bands", "parities").join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
     texts = texts.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
     members = texts.select("id", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
@@ -157,14 +201,13 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = WORD
         labelled = members.join(classes, "id")
         split = labelled.groupBy("band").agg(
             F.min("class").alias("low"), F.max("class").alias("high"),
-            F.min_by(F.struct("id", "class"), F.xxhash64("id", F.lit(turn))).alias("hub"),
+            F.min_by(F.struct("id", "class"), F.xxhash64("id", "band", F.lit(turn))).alias("hub"),
         ).where("low <> high")
         if turn < HUB_ROUNDS:
             pairs = labelled.join(split, "band").where(F.col("class") != F.col("hub.class")).select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
         else:
-            left = labelled.join(split.select("band"), "band").checkpoint()
-            other = left.select("band", F.col("id").alias("b"), F.col("class").alias("other"))
-            pairs = left.join(other, "band").where("class <> other and id < b").select(F.col("id").alias("a"), "b")
+            apart = labelled.join(split.select("band"), "band").select("id", "class").distinct()
+            pairs = rare_pairs(apart.join(texts.select("id", "shingles", "parities"), "id"), threshold)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         new = verified(pairs, texts, threshold).checkpoint()
         if new.isEmpty():
