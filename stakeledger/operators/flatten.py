@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeledger import schemas
-from stakeledger.functions.columns import length_or_zero
+from stakeledger.functions.columns import length_or_zero, record_to_json, utc_date
+from stakeledger.sources.strict import one_object
 
 
 def distinct_blocks(raw: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def flatten_blocks(raw: DataFrame) -> DataFrame:
     )
 
 
-def _contents(raw: DataFrame) -> DataFrame:
+def contents(raw: DataFrame) -> DataFrame:
     """One row per content with block identity, operation fields and three positions."""
     groups = raw.select(
         "level", "timestamp", "block_hash", F.posexplode("operations").alias("operation_group_index", "g")
@@ -97,30 +98,52 @@ _IDENTITY = [
 
 
 def flatten_operations(raw: DataFrame) -> DataFrame:
-    """One row per content and one per internal result, with zero-based positions."""
-    contents = _contents(raw)
-    top = contents.select(
-        *_IDENTITY,
-        F.lit(None).cast("bigint").alias("internal_operation_index"),
-        F.col("c.kind").alias("operation_kind"),
-        F.col("c.status").alias("status"),
-        F.col("c.payload").alias("payload"),
+    """One row per content and one per internal result, with zero-based positions.
+
+    A content and its internal results are gathered into one array and exploded
+    together, so each block is read once.
+    """
+    fields = "'kind', {0}.kind, 'status', {0}.status, 'payload', {0}.payload"
+    own = f"array(named_struct('place', cast(null as int), {fields.format('c')}))"
+    internal = (
+        "transform(coalesce(c.internal_results, array()), "
+        f"(r, i) -> named_struct('place', i, {fields.format('r')}))"
     )
-    internal = contents.select(
-        *_IDENTITY, F.posexplode("c.internal_results").alias("internal_operation_index", "i")
-    ).select(
+    rows = contents(raw).select(*_IDENTITY, F.explode(F.expr(f"concat({own}, {internal})")).alias("x"))
+    out = rows.select(
         *_IDENTITY,
-        F.col("internal_operation_index").cast("bigint").alias("internal_operation_index"),
-        F.col("i.kind").alias("operation_kind"),
-        F.col("i.status").alias("status"),
-        F.col("i.payload").alias("payload"),
+        F.col("x.place").alias("internal_operation_index"),
+        F.col("x.kind").alias("operation_kind"),
+        F.col("x.status").alias("status"),
+        F.col("x.payload").alias("payload"),
     )
-    out = top.unionByName(internal)
     return out.select(
         *[F.col(c).cast("bigint").alias(c) if c.endswith("_index") else F.col(c) for c in out.columns]
     )
 
 
+def operation_lines(ops: DataFrame, kind: str) -> DataFrame:
+    """The flattened operations of one kind as JSON lines ``value`` with their ``block_date``.
+
+    A line has the envelope, the status if the kind declares one, and the payload's
+    own fields as they stand, so that loading can still reject a badly typed one.
+    A payload that is no JSON object adds no fields.
+    """
+    declared = [name for name, _, _ in schemas.KIND_COLUMNS[kind]]
+    head = record_to_json(schemas.ENVELOPE_COLUMNS + (["status"] if "status" in declared else []))
+    # Line breaks between the fields are legal JSON, but would end the line.
+    payload = F.translate(F.trim("payload"), "\n\r", "  ")
+    more = F.when(F.size(one_object(F.col("payload"))) > 0, F.concat(F.lit(","), F.expr("substring(_own, 2)")))
+    return (
+        ops.where(F.col("operation_kind") == kind)
+        .withColumns({"_head": head, "_own": payload})
+        .select(
+            F.concat(F.expr("left(_head, length(_head) - 1)"), F.coalesce(more, F.lit("}"))).alias("value"),
+            utc_date("timestamp").alias("block_date"),
+        )
+    )
+
+
 def _tagged(arr: str, type_name: str, hash_: str, g: str, o: str, c: str, i: str, status: str) -> str:
     """SQL for an array's updates as tagged structs, with each update's own list position."""
     return (

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakeledger.functions.columns import calendar, is_effective, ledger_address, utc_date
+from stakeledger.operators.dedup import UPDATE_KEY, distinct_copies
 from stakeledger.operators.ranking import top_k
 
 
@@ -195,3 +196,43 @@ def funded_accounts_daily(
         .alias("address_count"),
     )
     return counted.where(F.col("address_count") > 0).orderBy(F.col("date").desc())
+
+
+def supply_daily(updates: DataFrame, migrations: DataFrame) -> DataFrame:
+    """Per UTC day: coins in existence, liquid and frozen, and how many the day issued (negative: destroyed).
+
+    Identical repeated updates count once; entries without a timestamp are left out.
+    Every day from the first to the last entry has a row.  The running sums see
+    one row per day, so their single window partition stays small.
+    """
+    moved = distinct_copies(updates.where(is_effective() & F.col("timestamp").isNotNull()), UPDATE_KEY)
+    entries = moved.select(
+        utc_date("timestamp").alias("date"), (F.col("kind") == "contract").alias("is_liquid"), F.col("change").alias("value")
+    ).unionByName(
+        migrations.where(F.col("timestamp").isNotNull()).select(
+            utc_date("timestamp").alias("date"), F.lit(True).alias("is_liquid"), F.col("balance_change").alias("value")
+        )
+    )
+    changes = entries.groupBy("date").agg(
+        F.sum(F.when(F.col("is_liquid"), F.col("value"))).alias("to_liquid"),
+        F.sum(F.when(~F.coalesce("is_liquid", F.lit(False)), F.col("value"))).alias("to_frozen"),
+    )
+    next_day = F.lead("date", 1).over(Window.orderBy("date"))
+    idle_until = F.coalesce(F.date_sub(next_day, 1), F.col("date"))
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = changes.select(
+        "date",
+        idle_until.alias("until"),
+        F.coalesce(F.sum("to_liquid").over(so_far), F.lit(0)).alias("liquid"),
+        F.coalesce(F.sum("to_frozen").over(so_far), F.lit(0)).alias("frozen"),
+        (F.coalesce("to_liquid", F.lit(0)) + F.coalesce("to_frozen", F.lit(0))).alias("change"),
+    )
+    return totals.select(
+        F.explode(F.sequence("date", "until")).alias("day"), "date", "liquid", "frozen", "change"
+    ).select(
+        F.col("day").alias("date"),
+        "liquid",
+        "frozen",
+        (F.col("liquid") + F.col("frozen")).alias("supply"),
+        F.when(F.col("day") == F.col("date"), F.col("change")).otherwise(F.lit(0)).cast("bigint").alias("issued"),
+    )

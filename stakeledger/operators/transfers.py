@@ -218,3 +218,33 @@ def approx_distinct_callers_per_contract(transactions: DataFrame) -> DataFrame:
     counts = calls.groupBy("destination").agg(F.count(F.lit(1)).alias("calls"))
     callers = distinct_estimate(calls, "destination", "source").withColumnRenamed("estimate", "callers")
     return counts.join(callers, "destination").select("destination", "calls", "callers")
+
+
+def token_movements(transactions: DataFrame) -> DataFrame:
+    """Per contract and recipient: tokens moved by applied calls of the entry point ``transfer``.
+
+    The moves are in the call's parameters, a list of pairs of a recipient and a
+    quantity.  Elements of any other shape, and parameters that can't be read, move nothing.
+    """
+    calls = distinct_copies(transactions.where(is_applied() & F.col("destination").startswith("KT1")))
+    call = calls.select("destination", "level", F.try_parse_json("parameters").alias("call")).where(
+        F.try_variant_get("call", "$.entrypoint", "string") == "transfer"
+    )
+    moves = call.select("destination", "level", F.explode(F.try_variant_get("call", "$.value", "array<variant>")).alias("move"))
+    args = moves.where(F.try_variant_get("move", "$.prim", "string") == "Pair").select(
+        "destination", "level", F.try_variant_get("move", "$.args", "array<variant>").alias("args")
+    ).where(F.size("args") == 2)
+    shapes = (F.schema_of_variant(F.col("args")[0]) == "OBJECT<string: STRING>") & (
+        F.schema_of_variant(F.col("args")[1]) == "OBJECT<int: STRING>"
+    )
+    pairs = args.where(shapes).select(
+        F.col("destination").alias("contract"),
+        F.try_variant_get(F.col("args")[0], "$.string", "string").alias("recipient"),
+        F.try_variant_get(F.col("args")[1], "$.int", "string").alias("quantity"),
+        "level",
+    )
+    return pairs.where(F.col("quantity").rlike(r"^-?[0-9]+\z")).groupBy("contract", "recipient").agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.sum(F.col("quantity").cast("decimal(38,0)")).alias("quantity"),
+        F.max("level").alias("last_level"),
+    )

@@ -15,6 +15,7 @@ not correctness.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from stakeledger.functions.columns import utc_date
 from stakeledger.operators import flatten as FL
 from stakeledger.sources import landing, manifest, markers
 
+log = logging.getLogger(__name__)
+
 
 class EmptyDay(Exception):
     """Raised when a day to export has no blocks."""
@@ -135,7 +138,7 @@ def backfill_export(
     overwrite, so only the range's days are replaced.  Tables with no rows
     on a day get that day's folder emptied explicitly, because a dynamic
     overwrite never touches partitions it has no rows for.  Days without
-    blocks produce nothing and are simply absent from the result.
+    blocks are absent from the result and named in a warning.
     """
     start, end = _day(start), _day(end)
     kinds = list(kinds or schemas.DEFAULT_KINDS)
@@ -146,6 +149,9 @@ def backfill_export(
     try:
         ranges = _ranges(raw_range)
         days = [r["block_date"] for r in ranges.select("block_date").collect()]
+        missing = [d for d in (start + dt.timedelta(days=i) for i in range((end - start).days + 1)) if d not in days]
+        if missing:
+            log.warning("no blocks on %s", ", ".join(d.isoformat() for d in missing))
         if not days:
             return export_report(spark, root, [])
         tables = _day_tables(raw_range, kinds)

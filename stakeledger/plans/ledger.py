@@ -65,3 +65,9 @@ def funded_accounts_daily(spark: SparkSession, root: str) -> DataFrame:
 def balance_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Address groups per order of magnitude of their balance."""
     return L.balance_distribution(_ledger(spark, root))
+
+
+def supply_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Coins in existence at the end of every UTC day, and the day's issuance."""
+    prepare(spark)
+    return L.supply_daily(read_table(spark, root, "balance_updates"), read_table(spark, root, "migrations"))

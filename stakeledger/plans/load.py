@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stakeledger import schemas
 from stakeledger.operators import checks as C
+from stakeledger.operators.flatten import operation_lines
 from stakeledger.sources import landing, markers, seed
 from stakeledger.sources.strict import SchemaViolation, parse_lines, typed_rows, violation_counts
 
@@ -74,7 +75,30 @@ def load_table(
         replace_partitioned(typed_rows(staged, table), table_path)
     finally:
         remove_own_dir(spark, work)
-    return spark.read.parquet(table_path)
+    return spark.read.schema(f"{schemas.ddl_of(table)}, block_date date").parquet(table_path)
+
+
+def load_operation_kinds(
+    spark: SparkSession, ops: DataFrame, kinds: list[str], landing_root: str, tables_root: str
+) -> dict[str, DataFrame]:
+    """Land flattened operations as JSON lines per kind and UTC day and load each kind into its own table.
+
+    The operations are stored by kind first, so they are flattened once for all
+    kinds.  A bad line fails its kind's load and leaves that kind's previous table;
+    kinds without operations get an empty table.
+    """
+    work = f"{landing_root.rstrip('/')}/_operations-{uuid.uuid4().hex[:8]}"
+    ops.where(F.col("operation_kind").isin(kinds)).write.partitionBy("operation_kind").parquet(work)
+    try:
+        stored = spark.read.schema(ops.schema).parquet(work)
+        loaded = {}
+        for kind in kinds:
+            table = schemas.kind_table(kind)
+            landing.write_text_days(operation_lines(stored, kind), landing_root, table)
+            loaded[kind] = load_table(spark, landing_root, table, f"{tables_root.rstrip('/')}/{table}")
+        return loaded
+    finally:
+        remove_own_dir(spark, work)
 
 
 def replace_partitioned(df: DataFrame, path: str) -> None:

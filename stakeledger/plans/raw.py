@@ -17,11 +17,13 @@ from stakeledger import schemas
 from stakeledger.functions.columns import utc_date
 from stakeledger.operators import chain as CH
 from stakeledger.operators import flatten as FL
+from stakeledger.operators import rewards as RW
 from stakeledger.plans import export as EX
+from stakeledger.plans.load import load_operation_kinds
 from stakeledger.session import fresh_dir, prepare
 from stakeledger.sources import landing, manifest, markers
 from stakeledger.sources.strict import parse_lines, typed_rows
-from stakeledger.sources.tables import read_table
+from stakeledger.sources.tables import read_table, stack_kinds
 
 # Tables the completion markers cover.
 MARKED_TABLES = schemas.DAY_TABLES + [schemas.kind_table(k) for k in schemas.DEFAULT_KINDS]
@@ -66,6 +68,21 @@ def split_by_operation_kind(spark: SparkSession, root: str) -> DataFrame:
     return tx.select(*schemas.POSITION_KEY, "source", "destination", "fee", "amount", "status", "parameters")
 
 
+def load_rare_operation_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """Load the operation kinds a daily export leaves out from the node's backlog; returns all of them stacked."""
+    backlog = FL.distinct_blocks(read_table(prepare(spark), root, "raw_backlog"))
+    kinds = [k for k in schemas.ALL_KINDS if k not in schemas.DEFAULT_KINDS]
+    out = fresh_dir(spark, "rare-kinds")
+    loaded = load_operation_kinds(spark, FL.flatten_operations(backlog), kinds, f"{out}/landing", f"{out}/tables")
+    names = dict.fromkeys(c for k in kinds for c in schemas.names_of(schemas.kind_table(k)))
+    return stack_kinds(loaded, [*names, "block_date"])
+
+
+def denunciation_penalties(spark: SparkSession, root: str) -> DataFrame:
+    """Frozen funds that delegates lost or earned by each accusation in the node's backlog."""
+    return RW.denunciation_penalties(FL.distinct_blocks(read_table(prepare(spark), root, "raw_backlog")))
+
+
 def block_range_scan(spark: SparkSession, root: str) -> DataFrame:
     """Raw blocks from the lowest raw level to the middle of the raw level range."""
     raw = _raw(spark, root)

@@ -14,6 +14,7 @@ from stakeledger.operators import chain as CH
 from stakeledger.operators import governance as G
 from stakeledger.operators import ledger as L
 from stakeledger.operators import quality as Q
+from stakeledger.operators import rewards as RW
 from stakeledger.operators import transfers as TR
 from stakeledger.operators.dedup import UPDATE_KEY
 from stakeledger.operators.views import operations_view as _operations_view
@@ -187,6 +188,17 @@ def baker_income_by_cycle(spark: SparkSession, root: str) -> DataFrame:
     return G.baker_income_by_cycle(_t(spark, root, "blocks"), _t(spark, root, "balance_updates"))
 
 
+def delegator_reward_shares(spark: SparkSession, root: str) -> DataFrame:
+    """What each baker owes its delegators per cycle."""
+    names = ["blocks", "balance_updates", "migrations", "delegation_operations"]
+    return RW.delegator_reward_shares(*[_t(spark, root, name) for name in names])
+
+
+def token_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens each contract moved to each recipient."""
+    return TR.token_movements(_t(spark, root, "transaction_operations"))
+
+
 # Accounts -------------------------------------------------------------------
 
 _NAMING_KINDS = ["activate_account", "reveal", "delegation", "origination", "transaction"]

@@ -62,6 +62,17 @@ def write_days(df: DataFrame, root: str, table: str, day_col: str | None = None)
     )
 
 
+def write_text_days(lines: DataFrame, root: str, table: str) -> None:
+    """Write finished JSON lines ``value`` into the folder of their ``block_date``, replacing only those days."""
+    (
+        day_clustered(lines)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("block_date")
+        .text(table_dir(root, table))
+    )
+
+
 def day_clustered(df: DataFrame) -> DataFrame:
     """Cluster rows by ``block_date`` before a day-partitioned write.
 
