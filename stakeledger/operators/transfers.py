@@ -104,28 +104,19 @@ def contract_call_stats(transactions: DataFrame) -> DataFrame:
 
 
 def internal_call_fanout(transactions: DataFrame) -> DataFrame:
-    """Per top-level contract call: internal operations emitted and the value they moved."""
-    rows = distinct_copies(transactions)
-    content_key = ["level", "operation_group_index", "operation_index", "content_index"]
-    calls = rows.where(
-        F.col("internal_operation_index").isNull() & F.col("destination").startswith("KT1")
-    ).select(*content_key, "destination").distinct()
-    internal = (
-        rows.where(F.col("internal_operation_index").isNotNull())
-        .groupBy(*content_key)
-        .agg(
-            F.count(F.lit(1)).alias("internal_ops"),
-            F.sum("amount").cast("bigint").alias("internal_amount"),
-            F.max(F.when(is_applied(), 0).otherwise(1)).alias("any_failed"),
-        )
-    )
-    return calls.join(internal, content_key).select(
-        *content_key,
-        "destination",
-        "internal_ops",
-        "internal_amount",
-        (F.col("any_failed") == 1).alias("failed"),
-    )
+    """Per top-level contract call: internal operations emitted and the value they moved.
+
+    Copies share their position, so the few columns needed are enough to count them once.
+    """
+    rows = transactions.select(*POSITION_KEY, "destination", "amount", "status").distinct()
+    inner = F.col("internal_operation_index").isNotNull()
+    per_call = rows.groupBy(*POSITION_KEY[:-1]).agg(
+        F.max(F.when(~inner & F.col("destination").startswith("KT1"), F.col("destination"))).alias("destination"),
+        F.count("internal_operation_index").alias("internal_ops"),
+        F.sum(F.when(inner, F.col("amount"))).alias("internal_amount"),
+        F.max(inner & ~is_applied()).alias("failed"),
+    )
+    return per_call.where(F.col("destination").isNotNull() & (F.col("internal_ops") > 0))
 
 
 def baker_payout_batches(transactions: DataFrame, blocks: DataFrame, min_transfers: int = 5) -> DataFrame:

@@ -111,11 +111,12 @@ def test_export_day_round_trip_and_rerun(spark):
         export_day(spark, raw, root, "2018-07-05")
 
 
-def test_backfill_replaces_only_its_days(spark):
+def test_backfill_replaces_only_its_days_and_names_missing_ones(spark, caplog):
     raw = small_raw(spark)
     root = tempfile.mkdtemp(prefix="run-")
     out = backfill_export(spark, raw, root, "2018-06-30", "2018-07-03")
     assert sorted({r["block_date"] for r in out.collect()}) == [dt.date(2018, 7, 1), dt.date(2018, 7, 2)]
+    assert "no blocks on 2018-06-30, 2018-07-03" in caplog.text
     marks = markers.read_markers(spark, root)
     assert marks.count() == 2 * (2 + len(schemas.DEFAULT_KINDS))
     before = sorted_rows(load_table(spark, root, "blocks", os.path.join(root, "t", "b")).collect())
