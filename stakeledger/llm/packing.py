@@ -4,6 +4,9 @@ Best-fit-decreasing needs only how many pieces there are of each length.  The
 plan therefore has the size of the histogram, not of the corpus: it is made on
 the driver, and each piece then finds its place by its rank among the pieces of
 its length.
+
+Documents in an order that must last are packed stretch by stretch instead, so a
+sequence holds only documents that are near each other in that order.
 """
 
 from __future__ import annotations
@@ -14,30 +17,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from stakeledger.llm.matrices import best_fit
 from stakeledger.llm.merging import merger_for
 from stakeledger.llm.ranks import rank_within
 from stakeledger.session import shared_root
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PLACED = f"{PIECES}, part int, number long, offset long"
 PLAN = "of_length long, first long, beyond long, sequence long, each long, at long"
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, room: int, end_id: int) -> DataFrame:
-    """The token ids of each document and its end id, cut into pieces of at most ``room``."""
+def token_pieces(docs: DataFrame, vocabulary: str, room: int, end_id: int, order: str | None = None) -> DataFrame:
+    """The token ids of each document and its end id, cut into pieces of at most ``room``.
+
+    With ``order`` the pieces also have that column of their document, as ``place``.
+    """
+    kept = {"doc_id": "long", **({"place": "long"} if order else {})}
+    schema = PIECES + (", place long" if order else "")
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = merger_for(vocabulary)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
 
-            def close(index: int, parts: list[np.ndarray], ids=batch.column(0).to_pylist(), rows=rows) -> None:
+            def close(index: int, parts: list[np.ndarray], rows=rows) -> None:
                 whole = np.concatenate([*parts, np.array([end_id])]).astype("<u4")
                 for k, start in enumerate(range(0, len(whole), room)):
                     piece = whole[start : start + room]
-                    rows.append((ids[index], k, start, len(piece), zlib.crc32(piece.tobytes())))
+                    rows.append((index, k, start, len(piece), zlib.crc32(piece.tobytes())))
 
             current, parts = 0, []
             for index, ids, counts in merger.encode(batch.column(1).to_pylist()):
@@ -50,11 +63,56 @@ def token_pieces(docs: DataFrame, vocabulary: str, room: int, end_id: int) -> Da
                 close(current, parts)
             columns = list(zip(*rows)) or [()] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"]
-            )
+            of, *cuts = [pa.array(c, t) for c, t in zip(columns, kinds)]
+            given = [batch.column(name).take(of) for name in kept]
+            yield pa.RecordBatch.from_arrays([given[0], *cuts, *given[1:]], names)
+
+    columns = [F.col(c).cast(kind).alias(name) for c, (name, kind) in zip(["doc_id", order], kept.items())]
+    return docs.select(columns[0], "text", *columns[1:]).mapInArrow(cut, schema)
+
+
+def in_stretches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``rows`` each; the last one may have fewer."""
+    held: list[pa.RecordBatch] = []
+    room = rows
+    for batch in batches:
+        while batch.num_rows:
+            held.append(batch.slice(0, room))
+            batch = batch.slice(held[-1].num_rows)
+            room -= held[-1].num_rows
+            if not room:
+                yield pa.Table.from_batches(held)
+                held, room = [], rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def place_in_order(pieces: DataFrame, room: int, stretch: int) -> DataFrame:
+    """Pack every ``stretch`` pieces that follow each other by ``place``, best-fit-decreasing.
+
+    Sequences are numbered by their earliest piece, from 0 on without gaps.  Each
+    task packs one range of places, so only the numbers of sequences in the ranges
+    before it are summed in one place.
+    """
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(cut, PIECES)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, number = TaskContext.get().partitionId(), 0
+        for table in in_stretches(batches, stretch):
+            lengths = table["length"].to_pylist()
+            numbers, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+            for members in sorted(map(sorted, best_fit(lengths, room))):
+                used = [lengths[i] for i in members]
+                numbers[members], offsets[members] = number, np.cumsum(used) - used
+                number += 1
+            placed = table.drop_columns("place").append_column("part", pa.array(np.full(len(lengths), part, np.int32)))
+            yield from placed.append_column("number", pa.array(numbers)).append_column("offset", pa.array(offsets)).combine_chunks().to_batches()
+
+    ordered = pieces.repartitionByRange("place", "doc_id", "piece").sortWithinPartitions("place", "doc_id", "piece")
+    placed = ordered.mapInArrow(packed, PLACED).checkpoint()
+    sizes = placed.groupBy("part").agg((F.max("number") + 1).alias("size"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(F.broadcast(before), "part").withColumn("sequence_id", F.col("before") + F.col("number"))
 
 
 def plan_sequences(histogram: dict[int, int], room: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -106,7 +164,9 @@ def push(groups: dict[int, list[tuple[int, int]]], free: list[int], room: int, m
         groups[room].append(members)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, room: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: str, room: int = 2048, end_id: int = 0, order: str | None = None, stretch: int = 1000
+) -> DataFrame:
     """Place every document in a sequence of at most ``room`` tokens.
 
     Only documents longer than a sequence are cut.  Returns one row per piece:
@@ -116,12 +176,20 @@ def pack_documents(docs: DataFrame, vocabulary: str, room: int = 2048, end_id: i
     that holds the end id; repeated rows are packed like any others; an empty
     table gives no rows.  Other columns of ``docs`` are ignored.
 
+    ``order`` names a column of whole numbers whose order the sequences keep: each
+    ``stretch`` pieces in that order are packed by themselves, and sequences are
+    numbered by their earliest piece.  Without it, documents are placed by length
+    alone.
+
     The plan has one row for each length and group of like sequences.  Its size
     depends on ``room`` alone, so it is joined by broadcast.
     """
     spark = docs.sparkSession
     shared_root(spark)
-    pieces = token_pieces(docs, vocabulary, room, end_id).checkpoint()
+    pieces = token_pieces(docs, vocabulary, room, end_id, order).checkpoint()
+    if order:
+        placed = place_in_order(pieces, room, stretch)
+        return placed.select(*[c for c in pieces.columns if c != "place"], "sequence_id", "offset")
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = F.broadcast(spark.createDataFrame(plan_sequences(histogram, room), PLAN))
     ranked = rank_within(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], "rank")

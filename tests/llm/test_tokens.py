@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stakeledger.llm.matrices import best_fit, token_matrices
 from stakeledger.llm.packing import pack_documents, plan_sequences
 from stakeledger.llm.token_counts import count_tokens
@@ -61,6 +62,17 @@ def test_pieces_fill_sequences_without_gaps(docs, encode):
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 64) + 1
 
 
+def test_sequences_keep_the_mixed_order(spark):
+    sizes = {"small": 600, "large": 2400}  # weigh 1 to 2 when mixed
+    rows = [(i, "word " * (150 + i * 7 % 200), "small" if i < sizes["small"] else "large") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    placed = corpus_pipeline.pack(spark, corpus_pipeline.mix(spark, docs, ""), "").collect()
+    last = max(r["sequence_id"] for r in placed)
+    assert {r["sequence_id"] for r in placed} == set(range(last + 1)) and last < 1.03 * sum(r["length"] for r in placed) / 2048
+    early = [r["doc_id"] < sizes["small"] for r in placed if r["sequence_id"] < last / 3]
+    assert abs(sum(early) / len(early) - 1 / 3) < 0.02
+
+
 def test_plan_places_every_piece():
     histogram = {10: 7, 7: 3, 5: 11, 3: 20, 1: 2}
     plan = plan_sequences(histogram, 10)
