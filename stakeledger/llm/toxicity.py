@@ -2,14 +2,16 @@
 
 One zstandard dictionary is trained on ordinary text, another on what recurs in
 toxic text and not in ordinary text.  A window of text that the toxic dictionary
-compresses better speaks for toxicity.  How many saved bytes make a text toxic is
-calibrated on labelled documents that neither dictionary has seen.
+compresses better speaks for toxicity.  What counts is the stretch of a text with
+the most saved bytes, so a long text does not add up what is far apart.  How many
+saved bytes make a text toxic is calibrated on labelled documents that neither
+dictionary has seen.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,8 @@ WINDOW = re.compile(r"\w{1,32}")
 #: What follows a window in its frame.  It compresses alike with any dictionary and keeps frames from being stored raw.
 FRAME = b" " * 48
 TOXIC_BYTES, ORDINARY_BYTES = 8192, 65536
+#: Windows in a stretch.
+STRETCH = 50
 LEAST_SAVED = 3
 MOST_SAVED = 60
 KEPT_WINDOWS = 500_000
@@ -84,15 +88,32 @@ class Distance:
         return zstd.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
     def saved(self, text: str) -> int:
-        """The bytes saved in all different windows that save enough to count."""
-        windows = set(WINDOW.findall(text.lower()))
+        """The most bytes saved in one stretch, by its different windows that save enough to count."""
+        windows = WINDOW.findall(text.lower())
+        different = set(windows)
         if len(self.known) > KEPT_WINDOWS:
             self.known.clear()
-        for window in windows.difference(self.known):
+        for window in different.difference(self.known):
             framed = b" " + window.encode("utf-8", "surrogatepass") + FRAME
             saved = len(self.ordinary.compress(framed)) - len(self.toxic.compress(framed))
             self.known[window] = saved if saved >= LEAST_SAVED else 0
-        return min(MOST_SAVED, sum(map(self.known.__getitem__, windows)))
+        telling = {w for w in different if self.known[w]}
+        return min(MOST_SAVED, self.densest([(i, w) for i, w in enumerate(windows) if w in telling])) if telling else 0
+
+    def densest(self, telling: list[tuple[int, str]]) -> int:
+        """The most bytes that different windows save within one stretch; ``telling`` has their places in order."""
+        inside: Counter[str] = Counter()
+        first, total, most = 0, 0, 0
+        for place, window in telling:
+            total += 0 if inside[window] else self.known[window]
+            inside[window] += 1
+            while telling[first][0] <= place - STRETCH:
+                left = telling[first][1]
+                inside[left] -= 1
+                total -= 0 if inside[left] else self.known[left]
+                first += 1
+            most = max(most, total)
+        return most
 
 
 def saved_bytes(docs: DataFrame, toxic: bytes, ordinary: bytes) -> DataFrame:
@@ -132,7 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000,
 
     Learns from at most ``sample_rows`` documents of each label, two thirds for
     the dictionaries and the rest for the calibration, and never from the held-out quarter.
-    Only texts count.  Whole texts are scored; null and empty texts save nothing and
+    Only texts count.  Whole texts are searched for their worst stretch; null and empty texts save nothing and
     get the lowest score.  Repeated rows stay; a null ``doc_id`` is not held out.
     Without any toxic label every score is 0.
 

@@ -13,7 +13,7 @@ from stakeledger.llm.near_copies import group_near_copies
 from stakeledger.llm.neighbours import search_top
 from stakeledger.llm.sharding import shard_documents
 from stakeledger.llm.tool_chats import format_tool_chats
-from stakeledger.llm.toxicity import score_toxicity
+from stakeledger.llm.toxicity import Distance, score_toxicity
 from stakeledger.llm.winnowing import fingerprint_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, part string"
@@ -106,6 +106,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r["score"] for r in score_toxicity(docs, labels.where("toxic = 0")).collect()} == {0.0}
 
 
+def test_long_texts_do_not_add_up_to_toxic_ones():
+    insults = ["grublek", "vornash", "plimtok", "zendrik", "quosbat"]  # made up for the test
+    distance = Distance(" ".join(insults).encode(), " ".join(words(1, 500)).encode())
+    far_apart = " ".join(" ".join([w, *words(i, 300)]) for i, w in enumerate(insults))
+    together = " ".join([*insults[:3], *words(9, 20)])
+    assert 0 < distance.saved(far_apart) < distance.saved(together) == distance.saved(f"{far_apart} {together}")
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(250, 12)).round(1)
