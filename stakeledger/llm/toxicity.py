@@ -1,7 +1,7 @@
 """Toxic texts by compression distance.
 
-One zstandard dictionary is trained on ordinary text, another on what recurs in
-toxic text and not in ordinary text.  A window of text that the toxic dictionary
+One zstandard dictionary is trained on ordinary text, another on words that are far
+more frequent in toxic text.  A window of text that the toxic dictionary
 compresses better speaks for toxicity.  What counts is the stretch of a text with
 the most saved bytes, so a long text does not add up what is far apart.  How many
 saved bytes make a text toxic is calibrated on labelled documents that neither
@@ -29,6 +29,8 @@ FRAME = b" " * 48
 TOXIC_BYTES, ORDINARY_BYTES = 8192, 65536
 #: Windows in a stretch.
 STRETCH = 50
+#: How many times as many toxic texts as ordinary ones must have a word that counts as toxic.
+MORE_OFTEN = 20
 LEAST_SAVED = 3
 MOST_SAVED = 60
 KEPT_WINDOWS = 500_000
@@ -52,21 +54,27 @@ def train_dictionary(passages: list[str], size: int) -> bytes:
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """Dictionaries of toxic and of ordinary text.
 
-    Toxic texts are mostly ordinary too.  Only words that no ordinary text of the
-    sample has, and that recur after different words, go into the toxic
-    dictionary; copies of one text repeat their words after the same ones.
+    Toxic texts are mostly ordinary too.  Only words that a much larger share of them
+    has than of ordinary texts, and that recur after different words, go into the
+    toxic dictionary; copies of one text repeat their words after the same ones.
+    Ordinary texts may quote such a word or be labelled wrongly, so the shares are
+    smoothed and compared, and the ordinary dictionary leaves those words out.
     """
     windows = [WINDOW.findall(t.lower()) for t in toxic]
     usual = [WINDOW.findall(t.lower()) for t in ordinary]
-    known = set().union(*usual)
+    in_toxic, in_usual = (Counter(w for words in texts for w in set(words)) for texts in (windows, usual))
+    least = MORE_OFTEN * (len(toxic) + 1) / (len(ordinary) + 1)
+    telling = {w for w, n in in_toxic.items() if n + 0.5 >= least * (in_usual[w] + 0.5)}
     after: dict[str, set[str]] = defaultdict(set)
     for words in windows:
         for before, word in zip(["", *words], words):
-            if word not in known:
+            if word in telling:
                 after[word].add(before)
     enough = max(3, len(toxic) // 100)
-    passages = [" ".join(w for w in words if len(after.get(w, ())) >= enough) for words in windows]
-    return train_dictionary(passages, TOXIC_BYTES), train_dictionary([" ".join(words) for words in usual], ORDINARY_BYTES)
+    chosen = {w for w, before in after.items() if len(before) >= enough}
+    passages = [" ".join(w for w in words if w in chosen) for words in windows]
+    others = [" ".join(w for w in words if w not in chosen) for words in usual]
+    return train_dictionary(passages, TOXIC_BYTES), train_dictionary(others, ORDINARY_BYTES)
 
 
 class Distance:

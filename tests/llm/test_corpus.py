@@ -13,7 +13,7 @@ from stakeledger.llm.near_copies import group_near_copies
 from stakeledger.llm.neighbours import search_top
 from stakeledger.llm.sharding import shard_documents
 from stakeledger.llm.tool_chats import format_tool_chats
-from stakeledger.llm.toxicity import Distance, score_toxicity
+from stakeledger.llm.toxicity import Distance, score_toxicity, train_dictionaries
 from stakeledger.llm.winnowing import fingerprint_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, part string"
@@ -114,6 +114,14 @@ def test_long_texts_do_not_add_up_to_toxic_ones():
     assert 0 < distance.saved(far_apart) < distance.saved(together) == distance.saved(f"{far_apart} {together}")
 
 
+def test_insults_that_ordinary_texts_quote_are_learned():
+    insults = ["grublek", "vornash", "plimtok", "zendrik", "quosbat"]  # made up for the test
+    toxic = [" ".join([*words(i, 30), insults[i % 5], *words(i + 999, 5), insults[i // 5 % 5]]) for i in range(200)]
+    ordinary = [" ".join(words(5000 + i, 40) + insults[i : i + 1]) for i in range(800)]  # each insult is quoted once
+    distance = Distance(*train_dictionaries(toxic, ordinary))
+    assert all(distance.saved(w) for w in insults) and not distance.saved(" ".join(words(9999, 40)))
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(250, 12)).round(1)
