@@ -3,7 +3,8 @@
 Shingles of a document arrive as Poisson processes whose rates are their weights.
 Each arrival falls on a random place of the signature, and the first one there
 stays.  Two signatures agree in a place with the probability Jaccard similarity of
-the weighted shingles.
+the weighted shingles.  All shingles of a document weigh the same here, however
+often they repeat, because near copies are defined on sets of shingles.
 """
 
 from __future__ import annotations
@@ -67,10 +68,8 @@ def sign(texts: list[str], width: int) -> tuple[list[bytes], list[np.ndarray], n
     order = np.lexsort((found, text))
     found, text = found[order], text[order]
     new = np.r_[True, (found[1:] != found[:-1]) | (text[1:] != text[:-1])] if len(found) else np.zeros(0, bool)
-    at = np.flatnonzero(new)
-    repeats = np.diff(np.r_[at, len(found)])
-    found, text = found[at], text[at]
-    places = signatures(found, 1 + np.log(repeats), text, len(texts), BANDS * BAND_PLACES)
+    found, text = found[new], text[new]
+    places = signatures(found, np.ones(len(found)), text, len(texts), BANDS * BAND_PLACES)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(texts), 1))
     for k in range(BAND_PLACES):
         keys = mix(keys + places[:, k::BAND_PLACES])

@@ -89,6 +89,15 @@ def test_near_copies_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == group
 
 
+def test_near_copies_may_repeat_a_passage(spark):
+    texts = []
+    for i in range(100):  # the second of two copies says a fifth of it 50 times more, and has some words of its own
+        text = words(i, 200)
+        texts += [" ".join(text), " ".join(text + text[:40] * 50 + words(1000 + i, 15))]
+    got = {r["doc_id"]: r["class_id"] for r in group_near_copies(table(spark, texts)).collect()}
+    assert [got[i] for i in range(200)] == [i - i % 2 for i in range(200)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     insults = ["grublek", "vornash", "plimtok", "zendrik", "quosbat"]  # made up for the test
     texts = []
