@@ -1,9 +1,9 @@
-"""Interleave the sources of a corpus so that every stretch of it has their target weights.
+"""Interleave the sources of a corpus by their target weights for as long as all of them last.
 
 Each source gets a share of the slots in a repeating period.  Its blocks have a
 release slot and a deadline that follow from that share, and each slot takes the
-released block with the earliest deadline.  In any prefix a source is then less
-than one block away from its share.
+released block with the earliest deadline.  Until a source is used up, each is less
+than one block away from its share in any prefix.
 """
 
 from __future__ import annotations
