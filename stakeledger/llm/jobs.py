@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stakeledger.llm.cutting_stock import cut_stock
+from stakeledger.llm.filter_audit import audit_filters, document_failures
 from stakeledger.llm.matrices import token_matrices
 from stakeledger.llm.mixing import mix_sources
 from stakeledger.llm.near_copies import group_near_copies
@@ -12,7 +15,8 @@ from stakeledger.llm.packing import pack_documents
 from stakeledger.llm.sharding import shard_documents
 from stakeledger.llm.token_counts import count_tokens
 from stakeledger.llm.toxicity import score_toxicity
-from stakeledger.llm.vocabularies import read_vocabulary
+from stakeledger.llm.vocabularies import BYTE_BPE, read_vocabulary
+from stakeledger.llm.whitening import whiten
 from stakeledger.llm.winnowing import fingerprint_documents
 from stakeledger.session import prepare
 from stakeledger.sources.tables import read_table
@@ -62,3 +66,20 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document."""
     return group_near_copies(read_table(prepare(spark), root, "documents"))
+
+
+def filter_removals(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes, by source, in every order of the filters."""
+    prepare(spark)
+    return audit_filters(document_failures(read_table(spark, root, "documents"), read_table(spark, root, "labels")), list("ABCDE"))
+
+
+def stock_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in sequences of 1,024 tokens, planned as a cutting-stock problem."""
+    return cut_stock(read_table(prepare(spark), root, "documents"), read_vocabulary(name=BYTE_BPE))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every embedding; a deviation too large for a long is null."""
+    white = whiten(read_table(prepare(spark), root, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
