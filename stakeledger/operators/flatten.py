@@ -122,25 +122,38 @@ def flatten_operations(raw: DataFrame) -> DataFrame:
     )
 
 
-def operation_lines(ops: DataFrame, kind: str) -> DataFrame:
-    """The flattened operations of one kind as JSON lines ``value`` with their ``block_date``.
+def table_lines(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a flat table as JSON lines ``value`` with their ``table_name`` and ``block_date``."""
+    return rows.select(
+        record_to_json(schemas.names_of(table)).alias("value"),
+        F.lit(table).alias("table_name"),
+        utc_date("timestamp").alias("block_date"),
+    )
+
+
+def operation_lines(ops: DataFrame, kinds: list[str]) -> DataFrame:
+    """Flattened operations of the given kinds as JSON lines ``value`` with their ``table_name`` and ``block_date``.
 
     A line has the envelope, the status if the kind declares one, and the payload's
     own fields as they stand, so that loading can still reject a badly typed one.
     A payload that is no JSON object adds no fields.
     """
-    declared = [name for name, _, _ in schemas.KIND_COLUMNS[kind]]
-    head = record_to_json(schemas.ENVELOPE_COLUMNS + (["status"] if "status" in declared else []))
+    with_status = [kind for kind in kinds if "status" in [name for name, _, _ in schemas.KIND_COLUMNS[kind]]]
     # Line breaks between the fields are legal JSON, but would end the line.
     payload = F.translate(F.trim("payload"), "\n\r", "  ")
-    more = F.when(F.size(one_object(F.col("payload"))) > 0, F.concat(F.lit(","), F.expr("substring(_own, 2)")))
-    return (
-        ops.where(F.col("operation_kind") == kind)
-        .withColumns({"_head": head, "_own": payload})
-        .select(
-            F.concat(F.expr("left(_head, length(_head) - 1)"), F.coalesce(more, F.lit("}"))).alias("value"),
-            utc_date("timestamp").alias("block_date"),
-        )
+    has_fields = one_object(F.col("payload")).isNotNull() & ~F.col("payload").rlike(r"^\s*\{\s*\}\s*$")
+    parts = ops.where(F.col("operation_kind").isin(kinds)).select(
+        "operation_kind",
+        "timestamp",
+        record_to_json(schemas.ENVELOPE_COLUMNS).alias("envelope"),
+        F.when(F.col("operation_kind").isin(with_status), record_to_json(["status"])).alias("outcome"),
+        F.when(has_fields, payload).alias("own"),
+    )
+    fields = [F.expr(f"substring({part}, 2, length({part}) - 2)") for part in ("envelope", "outcome", "own")]
+    return parts.select(
+        F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}")).alias("value"),
+        F.concat("operation_kind", F.lit("_operations")).alias("table_name"),
+        utc_date("timestamp").alias("block_date"),
     )
 
 

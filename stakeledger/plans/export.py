@@ -1,15 +1,14 @@
 """Export raw node blocks as day-partitioned JSON-line tables.
 
-For each UTC day the export writes ``blocks``, ``balance_updates`` and one
-table per operation kind under ``{root}/{table}/block_date=D/``, the day
-manifest ``start,end``, and a completion marker per table (row count 0 for a
-table with no rows that day).  A rerun of a day replaces exactly that day's
-files; other days are never touched.
-
-The day's raw blocks are de-duplicated by level once and persisted, because
-every output table is flattened from them.  Persisted blocks that an
-executor loses are recomputed from the scan, so a lost executor costs time,
-not correctness.
+For each UTC day the export writes ``blocks``, ``balance_updates`` and one table per
+operation kind, the day manifest ``start,end``, and a completion marker per table
+(row count 0 for a table with no rows that day).  A rerun of a day replaces exactly
+that day's files; other days are never touched.
+
+Blocks are flattened once for all tables, and one write partitioned by table and day
+delivers them.  Every table and day also gets a blank line, which readers skip: it
+replaces what an earlier run left of a table that has no rows any more.  Markers count
+the lines that really landed.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,54 +35,19 @@ def _day(d: str | dt.date) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def _day_tables(raw_day: DataFrame, kinds: list[str]) -> dict[str, DataFrame]:
-    ops = FL.flatten_operations(raw_day)
-    tables = {
-        "blocks": FL.flatten_blocks(raw_day),
-        "balance_updates": FL.flatten_balance_updates(raw_day),
-    }
-    for kind, df in FL.split_by_operation_kind(ops, kinds).items():
-        tables[schemas.kind_table(kind)] = df
-    return tables
-
-
-def _day_markers(raw_days: DataFrame, kinds: list[str]) -> DataFrame:
-    """Completion markers of every exported table and day, counted in three aggregates.
-
-    Every flattened operation of a kind goes to that kind's table, so one
-    count per (day, kind) over the flattened operations gives every kind
-    table's row count; tables with no rows on a day get 0.
-    """
-    day = utc_date("timestamp").alias("block_date")
-    blocks = raw_days.groupBy(day).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("blocks").alias("table_name"), "block_date", "row_count"
-    )
-    updates = FL.flatten_balance_updates(raw_days).groupBy(day).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("balance_updates").alias("table_name"), "block_date", "row_count"
-    )
-    ops = (
-        FL.flatten_operations(raw_days)
-        .where(F.col("operation_kind").isin(kinds))
-        .groupBy(day, F.col("operation_kind"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.concat(F.col("operation_kind"), F.lit("_operations")).alias("table_name"), "block_date", "row_count")
-    )
-    counts = blocks.unionByName(updates).unionByName(ops)
-    names = schemas.DAY_TABLES + [schemas.kind_table(k) for k in kinds]
-    grid = _ranges(raw_days).select(
-        F.explode(F.array(*[F.lit(t) for t in names])).alias("table_name"), "block_date"
-    )
-    return grid.join(counts, ["table_name", "block_date"], "left").select(
-        "table_name", "block_date", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
-    )
-
-
 def _ranges(raw_days: DataFrame) -> DataFrame:
     return raw_days.groupBy(utc_date("timestamp").alias("block_date")).agg(
         F.min("level").alias("start_level"), F.max("level").alias("end_level")
     )
 
 
+def landing_lines(raw: DataFrame, kinds: list[str]) -> DataFrame:
+    """The JSON lines of all tables that distinct raw blocks give, with their table and day."""
+    blocks = FL.table_lines(FL.flatten_blocks(raw), "blocks")
+    updates = FL.table_lines(FL.flatten_balance_updates(raw), "balance_updates")
+    return blocks.unionByName(updates).unionByName(FL.operation_lines(FL.flatten_operations(raw), kinds))
+
+
 def export_report(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
     marks = markers.read_markers(spark, root).where(F.col("block_date").isin([F.lit(d) for d in days]))
     ranges = manifest.read_manifest(spark, root).where(F.col("block_date").isin([F.lit(d) for d in days]))
@@ -105,22 +68,8 @@ def export_day(
     Raises :class:`EmptyDay` when the day has no blocks.
     """
     day = _day(day)
-    kinds = list(kinds or schemas.DEFAULT_KINDS)
-    lo = F.lit(dt.datetime.combine(day, dt.time()))
-    hi = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
-    raw_day = FL.distinct_blocks(raw.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
-    raw_day = raw_day.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rng = _ranges(raw_day).collect()
-        if not rng:
-            raise EmptyDay(f"no blocks on {day.isoformat()}")
-        tables = _day_tables(raw_day, kinds)
-        for name, df in tables.items():
-            landing.write_day(df, root, name, day)
-        manifest.write_manifest(_ranges(raw_day), root)
-        markers.write_markers(_day_markers(raw_day, kinds), root)
-    finally:
-        raw_day.unpersist()
+    if not export_days(spark, raw, root, day, day, kinds):
+        raise EmptyDay(f"no blocks on {day.isoformat()}")
     return export_report(spark, root, [day])
 
 
@@ -134,38 +83,32 @@ def backfill_export(
 ) -> DataFrame:
     """Export every day of ``[start, end]`` that has blocks, each day independently.
 
-    One Spark job per table covers the whole range with dynamic partition
-    overwrite, so only the range's days are replaced.  Tables with no rows
-    on a day get that day's folder emptied explicitly, because a dynamic
-    overwrite never touches partitions it has no rows for.  Days without
-    blocks are absent from the result and named in a warning.
+    Days without blocks are absent from the result and named in a warning.
     """
     start, end = _day(start), _day(end)
-    kinds = list(kinds or schemas.DEFAULT_KINDS)
-    lo = F.lit(dt.datetime.combine(start, dt.time()))
-    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
-    raw_range = FL.distinct_blocks(raw.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)))
-    raw_range = raw_range.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranges = _ranges(raw_range)
-        days = [r["block_date"] for r in ranges.select("block_date").collect()]
-        missing = [d for d in (start + dt.timedelta(days=i) for i in range((end - start).days + 1)) if d not in days]
-        if missing:
-            log.warning("no blocks on %s", ", ".join(d.isoformat() for d in missing))
-        if not days:
-            return export_report(spark, root, [])
-        tables = _day_tables(raw_range, kinds)
-        counts = _day_markers(raw_range, kinds).persist()
-        for name, df in tables.items():
-            landing.write_days(df, root, name)
-        for row in counts.where(F.col("row_count") == 0).collect():
-            empty = tables[row["table_name"]].limit(0)
-            landing.write_day(empty, root, row["table_name"], row["block_date"])
-        manifest.write_manifest(ranges, root)
-        markers.write_markers(counts, root)
-        counts.unpersist()
-    finally:
-        raw_range.unpersist()
+    days = export_days(spark, raw, root, start, end, kinds)
+    missing = [d for d in (start + dt.timedelta(days=i) for i in range((end - start).days + 1)) if d not in days]
+    if missing:
+        log.warning("no blocks on %s", ", ".join(d.isoformat() for d in missing))
     return export_report(spark, root, days)
 
 
+def export_days(
+    spark: SparkSession, raw: DataFrame, root: str, start: dt.date, end: dt.date, kinds: list[str] | None = None
+) -> list[dt.date]:
+    """Write the landing files, manifests and markers of a range of days; returns those that have blocks."""
+    kinds = list(kinds or schemas.DEFAULT_KINDS)
+    lo = F.lit(dt.datetime.combine(start, dt.time()))
+    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+    in_range = raw.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    ranges = _ranges(in_range)
+    days = sorted(r["block_date"] for r in ranges.select("block_date").collect())
+    if not days:
+        return days
+    names = schemas.DAY_TABLES + [schemas.kind_table(kind) for kind in kinds]
+    blank = ranges.select(F.lit("").alias("value"), F.explode(F.array(*map(F.lit, names))).alias("table_name"), "block_date")
+    landing.write_lines(landing_lines(FL.distinct_blocks(in_range), kinds).unionByName(blank), root)
+    manifest.write_manifest(ranges, root)
+    landed = landing.landed_rows(spark, root, start, end).where(F.col("table_name").isin(names))
+    markers.write_markers(landed.where(F.col("block_date").isin([F.lit(d) for d in days])), root)
+    return days

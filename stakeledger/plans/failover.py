@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stakeledger.sources.failover import IncompleteDays, choose_providers
+from stakeledger.sources.failover import IncompleteDays, choose_providers, chosen_blocks
 
 
 def source_failover(
@@ -16,12 +15,12 @@ def source_failover(
     Returns the stored choice rows.  With ``strict``, days without a complete
     provider raise :class:`IncompleteDays` after the choice is stored.
     """
-    choice, blocks = choose_providers(providers, manifest)
-    blocks.write.mode("overwrite").partitionBy("block_date").parquet(f"{out}/blocks")
-    choice.write.mode("overwrite").parquet(f"{out}/choice")
+    choose_providers(providers, manifest).write.mode("overwrite").parquet(f"{out}/choice")
     stored = spark.read.parquet(f"{out}/choice")
-    if strict:
-        missing = [r["block_date"] for r in stored.where(F.col("chosen_provider").isNull()).select("block_date").collect()]
-        if missing:
-            raise IncompleteDays(f"no complete provider for {missing}")
-    return stored
+    days = [tuple(r) for r in stored.select("block_date", "chosen_provider", "start_level", "end_level").collect()]
+    blocks = chosen_blocks(providers, [day for day in days if day[1] is not None])
+    blocks.write.mode("overwrite").partitionBy("block_date").parquet(f"{out}/blocks")
+    missing = [day[0] for day in days if day[1] is None]
+    if strict and missing:
+        raise IncompleteDays(f"no complete provider for {missing}")
+    return stored.select("block_date", "chosen_provider", "block_count")

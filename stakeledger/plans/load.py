@@ -1,16 +1,18 @@
 """Strict loading of landing files into day-partitioned tables, the view and the checks.
 
 A load parses every line of a table's landing files exactly once, into a
-staging Parquet copy that carries the typed columns and the per-column
-violation flags.  The flags are then counted from the staging copy (a
-columnar read of a few boolean columns).  Only when every table of the load
-is clean are the tables replaced, so a bad line anywhere leaves all previous
-tables as they were.  The staging copies are made by the load itself and
-removed when it ends.
-
-Each replaced table is partitioned by ``block_date``, the UTC date of the
-row's ``timestamp`` (not the folder the line came from), and registered in
-the catalog under the dataset's database with its partitions synced.
+staging Parquet copy that carries the typed columns and what is wrong with the
+line.  Violations are then counted from the staging copy (a columnar read of one
+column).  Only when every table of the load is clean are the tables replaced, so
+a bad line anywhere leaves all previous tables as they were.  The staging copies
+are made by the load itself and removed when it ends.
+
+Tables of a database are replaced by new versions: each load writes folders of its
+own, and the catalog names point to them once all are complete.  A load that stops
+halfway leaves every previous table readable, and a query that is running keeps the
+version it began with.  Older versions stay until the operator's retention removes
+them.  Each table is partitioned by ``block_date``, the UTC date of the row's
+``timestamp`` (not the folder the line came from).
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeledger import schemas
+from stakeledger.functions.columns import utc_date
 from stakeledger.operators import checks as C
 from stakeledger.operators.flatten import operation_lines
 from stakeledger.sources import landing, markers, seed
@@ -49,9 +52,9 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def stage_table(spark: SparkSession, lines: DataFrame, table: str, staging: str) -> DataFrame:
-    """Parse ``lines`` once into a staging Parquet copy; returns the staged frame."""
-    parse_lines(lines, table).write.mode("overwrite").parquet(staging)
+def stage_table(spark: SparkSession, lines: DataFrame, table: str, staging: str, keep: list[str] | None = None) -> DataFrame:
+    """Parse ``lines`` once into a staging Parquet copy, with their columns ``keep``; returns the staged frame."""
+    parse_lines(lines, table, keep or []).write.mode("overwrite").parquet(staging)
     return spark.read.parquet(staging)
 
 
@@ -83,22 +86,20 @@ def load_operation_kinds(
 ) -> dict[str, DataFrame]:
     """Land flattened operations as JSON lines per kind and UTC day and load each kind into its own table.
 
-    The operations are stored by kind first, so they are flattened once for all
-    kinds.  A bad line fails its kind's load and leaves that kind's previous table;
-    kinds without operations get an empty table.
+    One write delivers all kinds, so the operations are flattened once.  A bad line
+    fails its kind's load and leaves that kind's previous table; kinds without
+    operations get an empty table.
     """
-    work = f"{landing_root.rstrip('/')}/_operations-{uuid.uuid4().hex[:8]}"
-    ops.where(F.col("operation_kind").isin(kinds)).write.partitionBy("operation_kind").parquet(work)
-    try:
-        stored = spark.read.schema(ops.schema).parquet(work)
-        loaded = {}
-        for kind in kinds:
-            table = schemas.kind_table(kind)
-            landing.write_text_days(operation_lines(stored, kind), landing_root, table)
-            loaded[kind] = load_table(spark, landing_root, table, f"{tables_root.rstrip('/')}/{table}")
-        return loaded
-    finally:
-        remove_own_dir(spark, work)
+    landing.write_lines(operation_lines(ops, kinds).unionByName(_blank_lines(spark, ops, kinds)), landing_root)
+    tables = [schemas.kind_table(kind) for kind in kinds]
+    return {kind: load_table(spark, landing_root, t, f"{tables_root.rstrip('/')}/{t}") for kind, t in zip(kinds, tables)}
+
+
+def _blank_lines(spark: SparkSession, ops: DataFrame, kinds: list[str]) -> DataFrame:
+    """A blank line for each kind on each day with operations, so that every kind has landing files."""
+    tables = F.array(*[F.lit(schemas.kind_table(kind)) for kind in kinds])
+    days = ops.select(utc_date("timestamp").alias("block_date")).distinct()
+    return days.select(F.lit("").alias("value"), F.explode(tables).alias("table_name"), "block_date")
 
 
 def replace_partitioned(df: DataFrame, path: str) -> None:
@@ -149,27 +150,51 @@ def operations_view_sql(database: str, kinds: list[str]) -> str:
     return f"CREATE OR REPLACE VIEW `{database}`.`operations` AS\n" + "\nUNION ALL\n".join(branches)
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"] if rows else None
+def publish(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Let the catalog name of a table point to a new version; readers see the old one or the new one."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT * FROM parquet.`{path}`")
 
 
-def _register(spark: SparkSession, database: str, table: str, path: str, partitioned: bool) -> None:
-    """Point the catalog table at ``path`` and sync its partitions.
+def load_versions(
+    spark: SparkSession, sources: dict[str, DataFrame], db_path: str, database: str, parallel_tables: int = 4
+) -> dict[str, str]:
+    """Strictly load the landing lines of several tables and publish them together; returns their folders.
 
-    A table already registered at ``path`` stays registered, so readers never
-    see it disappear; one registered elsewhere is re-pointed (dropping an
-    external table keeps its files).
+    Raises :class:`SchemaViolation`, with the violations of all tables, before anything is published.
     """
-    name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        current = _location(spark, name) or ""
-        if current.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
-            spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    if partitioned:
-        spark.sql(f"REPAIR TABLE `{database}`.`{table}` SYNC PARTITIONS")
-    spark.sql(f"REFRESH TABLE `{database}`.`{table}`")
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = f"{db_path}/_staging-{run}"
+    paths = {t: f"{db_path}/{t}/version={run}" for t in sources}
+    try:
+        # Tables are independent jobs; a few run at once to keep the cluster busy.
+        with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+            copies = pool.map(lambda t: stage_table(spark, sources[t], t, f"{staging}/{t}"), list(sources))
+            staged = dict(zip(sources, copies))
+            counted = pool.map(lambda t: [r.asDict() for r in violation_counts(staged[t], t).collect()], list(staged))
+            violations = [row for rows in counted for row in rows]
+            if violations:
+                raise SchemaViolation(violations)
+
+            def write(t: str) -> None:
+                if t == "migrations":
+                    typed_rows(staged[t], t, with_day=False).write.parquet(paths[t])
+                else:
+                    _write_version(typed_rows(staged[t], t), paths[t])
+
+            list(pool.map(write, list(staged)))
+    finally:
+        remove_own_dir(spark, staging)
+    for t, path in paths.items():
+        publish(spark, database, t, path)
+    return paths
+
+
+def _write_version(rows: DataFrame, path: str) -> None:
+    """Write a day-partitioned version; one without rows still has its columns."""
+    if rows.isEmpty():
+        rows.write.parquet(path)
+    else:
+        replace_partitioned(rows, path)
 
 
 def verification_path(warehouse: str, database: str, ds) -> str:
@@ -193,7 +218,7 @@ def load_and_verify(
 
     Steps, in order: create the database if missing; wait until every
     table's file for ``ds`` has landed; load the seed unpartitioned; parse
-    and validate every table into staging; replace every table; create or
+    and validate every table into staging; publish new versions of all tables; create or
     replace the ``operations`` view; run the checks through ``ds`` and store
     their rows.  With ``fail_on_check`` a failing check raises
     :class:`~stakeledger.operators.checks.CheckFailed` after the rows are
@@ -205,43 +230,17 @@ def load_and_verify(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{db_path}'")
     wait_for_landing(spark, landing_root, tables, ds, wait_timeout_s)
 
-    run = uuid.uuid4().hex[:8]
-    staging_root = f"{db_path}/_staging-{run}"
     seed_lines = spark.read.option("pathGlobFilter", "*.json*").text(seed_path)
     sources = {"migrations": seed_lines.where(F.trim(F.col("value")) != "")}
     for t in tables:
         sources[t] = landing.read_lines(spark, landing_root, t)
-    try:
-        # Tables are independent jobs; a few run at once to keep the cluster busy.
-        with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
-            staged = dict(
-                zip(
-                    sources,
-                    pool.map(lambda t: stage_table(spark, sources[t], t, f"{staging_root}/{t}"), list(sources)),
-                )
-            )
-            counted = pool.map(lambda t: [r.asDict() for r in violation_counts(staged[t], t).collect()], list(staged))
-            violations = [row for rows in counted for row in rows]
-            if violations:
-                raise SchemaViolation(violations)
-
-            def replace(t: str) -> None:
-                if t == "migrations":
-                    typed_rows(staged[t], t, with_day=False).write.mode("overwrite").parquet(f"{db_path}/{t}")
-                else:
-                    replace_partitioned(typed_rows(staged[t], t), f"{db_path}/{t}")
-
-            list(pool.map(replace, list(staged)))
-        for t in staged:
-            _register(spark, database, t, f"{db_path}/{t}", partitioned=t != "migrations")
-    finally:
-        remove_own_dir(spark, staging_root)
+    load_versions(spark, sources, db_path, database, parallel_tables)
 
     spark.sql(operations_view_sql(database, kinds))
     blocks = spark.table(f"`{database}`.`blocks`")
     operations = spark.table(f"`{database}`.`operations`")
     results_path = verification_path(warehouse, database, ds)
-    C.run_checks(blocks, operations, ds).coalesce(1).write.mode("overwrite").parquet(results_path)
+    C.run_checks(blocks, operations, ds).repartition(1).write.mode("overwrite").parquet(results_path)
     result = spark.read.parquet(results_path)
     if fail_on_check:
         C.raise_on_failure([r.asDict() for r in result.collect()])

@@ -19,6 +19,7 @@ from stakeledger.operators import chain as CH
 from stakeledger.operators import flatten as FL
 from stakeledger.operators import rewards as RW
 from stakeledger.plans import export as EX
+from stakeledger.plans.backlog import catch_up
 from stakeledger.plans.load import load_operation_kinds
 from stakeledger.session import fresh_dir, prepare
 from stakeledger.sources import landing, manifest, markers
@@ -62,7 +63,9 @@ def split_by_operation_kind(spark: SparkSession, root: str) -> DataFrame:
     """
     ops = FL.flatten_operations(FL.distinct_blocks(_raw(spark, root)))
     out = fresh_dir(spark, "split")
-    for kind, df in FL.split_by_operation_kind(ops, schemas.DEFAULT_KINDS).items():
+    ops.write.partitionBy("operation_kind").parquet(f"{out}/operations")  # flattened once for all kinds
+    stored = spark.read.schema(ops.schema).parquet(f"{out}/operations")
+    for kind, df in FL.split_by_operation_kind(stored, schemas.DEFAULT_KINDS).items():
         df.write.mode("overwrite").parquet(f"{out}/{schemas.kind_table(kind)}")
     tx = spark.read.parquet(f"{out}/transaction_operations")
     return tx.select(*schemas.POSITION_KEY, "source", "destination", "fee", "amount", "status", "parameters")
@@ -78,6 +81,13 @@ def load_rare_operation_kinds(spark: SparkSession, root: str) -> DataFrame:
     return stack_kinds(loaded, [*names, "block_date"])
 
 
+def backlog_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Export and load every day of the node's backlog for all operation kinds; returns the state of each table and day."""
+    backlog = read_table(prepare(spark), root, "raw_backlog")
+    out = fresh_dir(spark, "backlog")
+    return catch_up(spark, backlog, f"{out}/landing", f"{out}/warehouse", *raw_day_span(backlog))
+
+
 def denunciation_penalties(spark: SparkSession, root: str) -> DataFrame:
     """Frozen funds that delegates lost or earned by each accusation in the node's backlog."""
     return RW.denunciation_penalties(FL.distinct_blocks(read_table(prepare(spark), root, "raw_backlog")))

@@ -1,44 +1,44 @@
-"""Refresh a loaded table after late or re-exported day files arrive.
-
-The refresh keeps a listing of the landing files it last loaded (path, size,
-modification time and day folder).  A new listing is taken with the
-``binaryFile`` source selecting only file metadata, so no file content is
-read for it.  Days whose file set changed in any way (a file added, removed,
-grown, shrunk or rewritten) are re-parsed, validated and written with
-dynamic partition overwrite; a changed day that no longer has any row is
-overwritten with an empty result, so it stops holding rows.  Days whose
-files did not change are not read at all.
-
-Rows normally lie in the day folder of their own UTC date.  Where some do not,
-rewriting one day could lose what another folder holds of it; the listing notes
-that, and then any change reloads the whole table.
+"""Keep a loaded table in line with its landing files as they arrive or change.
+
+Both ways to find out what is new reload whole landing folders:
+
+* :func:`ingest_landing` reads the landing files as a stream, so its checkpoint knows
+  which files it has seen;
+* :func:`late_day_refresh` compares listings, so it also notices files that vanished.
+
+Rows normally lie in the folder of their own UTC date, but a folder may also hold rows
+of other days.  Which days each folder feeds is kept beside the progress, so a reload
+rewrites the days that a folder feeds now or fed before, together with what other
+folders hold of them, and no others.  Days are replaced as a whole, so repeating a
+reload after a stop changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeledger.functions.columns import utc_date
-from stakeledger.plans.load import load_table, remove_own_dir, stage_table
+from stakeledger.plans.load import remove_own_dir, stage_table
 from stakeledger.session import shared_root
 from stakeledger.sources import landing
-from stakeledger.sources.strict import SchemaViolation, typed_rows, violation_counts
+from stakeledger.sources.strict import SchemaViolation, parse_lines, typed_rows, violation_counts
+from stakeledger.streaming.jobs import run_available
 
-_LISTING_DDL = "path string, length bigint, modificationTime timestamp, block_date date, strays boolean"
+_LISTING_DDL = "path string, length bigint, modificationTime timestamp, folder date"
+_FED_DDL = "folder date, block_date date"
 
 
 def list_landing(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
-    """``(path, length, modificationTime, block_date)`` of every landing file of a table."""
+    """``path``, ``length``, ``modificationTime`` and day ``folder`` of every landing file of a table."""
     files = spark.read.format("binaryFile").load(landing.table_dir(landing_root, table))
-    return files.select(
-        "path", "length", "modificationTime", F.col("block_date").cast("date").alias("block_date")
-    )
+    return files.select("path", "length", "modificationTime", F.col("block_date").cast("date").alias("folder"))
 
 
-def changed_days(current: DataFrame, previous: DataFrame) -> DataFrame:
+def changed_folders(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Day folders whose file set differs between two listings."""
     cur = current.alias("c")
     prev = previous.alias("p")
@@ -49,26 +49,42 @@ def changed_days(current: DataFrame, previous: DataFrame) -> DataFrame:
         | (F.col("c.length") != F.col("p.length"))
         | (F.col("c.modificationTime") != F.col("p.modificationTime"))
     )
-    return joined.where(differs).select(
-        F.coalesce(F.col("c.block_date"), F.col("p.block_date")).alias("block_date")
-    ).distinct()
+    return joined.where(differs).select(F.coalesce("c.folder", "p.folder").alias("folder")).distinct()
+
+
+def _latest(spark: SparkSession, path: str, ddl: str) -> tuple[int, DataFrame | None]:
+    """The number and the rows of the last state stored below ``path``; 0 and none before the first."""
+    try:
+        stored = spark.read.schema(f"{ddl}, run bigint").parquet(path)
+        last = stored.agg(F.max("run")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return (last, stored.where(F.col("run") == last).drop("run")) if last is not None else (0, None)
 
 
-def has_strays(lines: DataFrame) -> bool:
-    """Whether any landing line lies in the folder of another day than its own."""
-    own = utc_date(F.get_json_object("value", "$.timestamp").try_cast("timestamp"))
-    return not lines.where(own != F.col("block_date")).isEmpty()
+def _store(state: DataFrame, path: str, run: int) -> None:
+    """Store a state beside the earlier ones, so a stop while writing leaves the last complete one."""
+    state.repartition(1).write.mode("overwrite").parquet(f"{path}/run={run}")
 
 
 def ingest_landing(spark: SparkSession, landing_root: str, table: str, table_path: str, checkpoint: str) -> DataFrame:
     """Bring newly landed day files into the table, from where the last run with ``checkpoint`` stopped.
 
-    Days with new, changed or removed files are replaced as a whole, so a rerun
-    repeats nothing and a re-exported day is not added twice.  A line that breaks
-    the schema fails the run before anything is replaced; the next run tries the same
-    files again.
+    Files are read as a stream of lines; each batch reloads the folders it has files
+    of.  A line that breaks the schema fails the run before anything is replaced; the
+    next run tries the same files again.
     """
-    return late_day_refresh(spark, landing_root, table, table_path, f"{checkpoint.rstrip('/')}/listing")
+    files = spark.readStream.schema("value string, block_date date").text(landing.table_dir(landing_root, table))
+
+    def replace_days(batch: DataFrame, _: int) -> None:
+        folders = [r["block_date"] for r in batch.select("block_date").distinct().collect()]
+        if folders:
+            reload_folders(spark, landing_root, table, table_path, f"{checkpoint.rstrip('/')}/fed", folders)
+
+    run_available(files.writeStream.foreachBatch(replace_days), f"{checkpoint.rstrip('/')}/stream")
+    return spark.read.parquet(table_path)
 
 
 def late_day_refresh(
@@ -76,52 +92,50 @@ def late_day_refresh(
 ) -> DataFrame:
     """Bring ``table_path`` back in line with the landing files; returns the refreshed table.
 
-    The first run (no listing yet) is a full strict load.
+    The first run (no listing yet) loads every folder.  File contents are read only
+    where the listing changed.
     """
     shared_root(spark)
     current = list_landing(spark, landing_root, table).checkpoint()
-    strays = False
-    try:
-        previous = spark.read.schema(_LISTING_DDL).parquet(state_path).checkpoint()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        previous = None
-    days = None
-    if previous is not None:
-        days = [r["block_date"] for r in changed_days(current, previous).collect()]
-        strays = not previous.where("strays").isEmpty()
-    if days is None or days:
-        strays = strays or has_strays(landing.read_lines(spark, landing_root, table, days))
-        if days is None or strays:
-            load_table(spark, landing_root, table, table_path)
-            strays = has_strays(landing.read_lines(spark, landing_root, table))
-        else:
-            _rewrite_days(spark, landing_root, table, table_path, days)
-    current.withColumn("strays", F.lit(strays)).write.mode("overwrite").parquet(state_path)
+    listings = f"{state_path.rstrip('/')}/files"
+    run, previous = _latest(spark, listings, _LISTING_DDL)
+    changed = current.select("folder").distinct() if previous is None else changed_folders(current, previous)
+    folders = [r["folder"] for r in changed.collect()]
+    if folders:
+        reload_folders(spark, landing_root, table, table_path, f"{state_path.rstrip('/')}/fed", folders)
+        _store(current, listings, run + 1)
     return spark.read.parquet(table_path)
 
 
-def _rewrite_days(spark: SparkSession, landing_root: str, table: str, table_path: str, days: list) -> None:
-    lines = landing.read_lines(spark, landing_root, table, days)
-    work = f"{table_path.rstrip('/')}_refresh-staging-{uuid.uuid4().hex[:8]}"
-    staged = stage_table(spark, lines, table, work)
+def reload_folders(
+    spark: SparkSession, landing_root: str, table: str, table_path: str, state_path: str, folders: list[dt.date]
+) -> None:
+    """Replace every day that the given landing folders feed or fed, after checking their lines."""
+    run, stored = _latest(spark, state_path, _FED_DDL)
+    fed = {tuple(r) for r in stored.collect()} if stored is not None else set()
+    lines = landing.read_lines(spark, landing_root, table, folders).withColumnRenamed("block_date", "folder")
+    work = f"{table_path.rstrip('/')}_staging-{uuid.uuid4().hex[:8]}"
+    staged = stage_table(spark, lines, table, work, keep=["folder"])
     try:
-        rows = [r.asDict() for r in violation_counts(staged, table).collect()]
-        if rows:
-            raise SchemaViolation(rows)
-        typed = typed_rows(staged, table)
-        present = {r["block_date"] for r in typed.select("block_date").distinct().collect()}
+        violations = [r.asDict() for r in violation_counts(staged, table).collect()]
+        if violations:
+            raise SchemaViolation(violations)
+        feeds = {tuple(r) for r in staged.select("folder", "block_date").distinct().collect()}
+        days = {day for _, day in feeds} | {day for folder, day in fed if folder in folders}
+        kept = {(folder, day) for folder, day in fed if folder not in folders}
+        rows = typed_rows(staged, table)
+        others = sorted({folder for folder, day in kept if day in days})
+        if others:
+            beside = typed_rows(parse_lines(landing.read_lines(spark, landing_root, table, others), table), table)
+            rows = rows.unionByName(beside.where(F.col("block_date").isin([F.lit(day) for day in days])))
         (
-            typed.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("block_date")
             .parquet(table_path)
         )
-        empty = typed.drop("block_date").limit(0)
-        for day in days:
-            if day not in present:
-                empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/block_date={day.isoformat()}")
+        for day in days - {day for _, day in feeds | kept}:
+            rows.drop("block_date").limit(0).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/block_date={day.isoformat()}")
+        _store(spark.createDataFrame(sorted(feeds | kept), _FED_DDL), state_path, run + 1)
     finally:
         remove_own_dir(spark, work)
-

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stakeledger.sources.strict import Field
+
 # Scalar descriptor types and their Spark types.
 SCALAR_TYPES = {
     "INTEGER": T.LongType(),
@@ -28,12 +29,12 @@ SCALAR_TYPES = {
 }
 
 
-def field_type(field: dict) -> T.DataType:
+def field_type(field: dict, strict: bool = True) -> T.DataType:
     typ = str(field.get("type", "")).upper()
     if not typ:
         raise ValueError(f"field {field.get('name')!r} has no type")
     if typ in ("RECORD", "STRUCT"):
-        base: T.DataType = struct_from_descriptor(field.get("fields", []))
+        base: T.DataType = struct_from_descriptor(field.get("fields", []), strict)
     elif typ in SCALAR_TYPES:
         base = SCALAR_TYPES[typ]
     else:
@@ -43,13 +44,13 @@ def field_type(field: dict) -> T.DataType:
     return base
 
 
-def struct_from_descriptor(fields: list[dict]) -> T.StructType:
-    """A StructType from descriptor fields, recursively; REQUIRED fields are non-nullable."""
+def struct_from_descriptor(fields: list[dict], strict: bool = True) -> T.StructType:
+    """A StructType from descriptor fields, recursively; REQUIRED fields are non-nullable if ``strict``."""
     out = []
     for f in fields:
         meta = {"comment": f["description"]} if f.get("description") else {}
-        nullable = str(f.get("mode", "NULLABLE")).upper() != "REQUIRED"
-        out.append(T.StructField(f["name"], field_type(f), nullable, meta))
+        nullable = not strict or str(f.get("mode", "NULLABLE")).upper() != "REQUIRED"
+        out.append(T.StructField(f["name"], field_type(f, strict), nullable, meta))
     return T.StructType(out)
 
 
@@ -62,6 +63,11 @@ def load_descriptor(text: str) -> list[dict]:
     return json.loads(text)
 
 
-def read_with_descriptor(spark: SparkSession, path: str, fields: list[dict]) -> DataFrame:
-    """Read JSON-line files against a descriptor; unknown input fields are dropped."""
-    return spark.read.schema(struct_from_descriptor(fields)).json(path)
+def declared_fields(fields: list[dict]) -> tuple[Field, ...]:
+    """The descriptor's fields as the strict reader takes them."""
+    out = []
+    for field in fields:
+        mode, typ = str(field.get("mode", "NULLABLE")).upper(), field_type({**field, "mode": "NULLABLE"})
+        inner = declared_fields(field["fields"]) if isinstance(typ, T.StructType) else ()
+        out.append(Field(field["name"], typ.simpleString(), mode == "REQUIRED", mode == "REPEATED", inner))
+    return tuple(out)

@@ -2,52 +2,63 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeledger.functions.columns import utc_date
+from stakeledger.operators.flatten import distinct_blocks
 
 
 class IncompleteDays(Exception):
     """Raised when some manifest day has no complete provider."""
 
 
-def choose_providers(providers: list[DataFrame], manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per manifest day, the lowest-numbered complete provider and the blocks taken from it.
+def choose_providers(providers: list[DataFrame], manifest: DataFrame) -> DataFrame:
+    """Per manifest day, the lowest-numbered complete provider and how many blocks it has.
 
-    ``providers[i]`` is provider ``i + 1``.  A provider is complete for a day
-    when it holds every level from the day's ``start_level`` to
-    ``end_level``.  Completeness is a distinct-level count per ``(day,
-    provider)``: the replicas are unioned once with a priority column, so
-    every provider is scanned once and no day is ever collected.
-
-    Returns ``(choice, blocks)``: one row per manifest day with
-    ``chosen_provider`` (NULL if none) and ``block_count``, and the blocks
-    of each day from its chosen provider only.
+    ``providers[i]`` is provider ``i + 1``.  A provider is complete for a day when it
+    holds every level from the day's ``start_level`` to ``end_level``.  Each replica is
+    read once, and only its levels and timestamps.  Returns ``block_date``,
+    ``chosen_provider`` (NULL if none), ``block_count``, ``start_level`` and ``end_level``.
     """
-    tagged = reduce(
+    levels = reduce(
         DataFrame.unionByName,
-        [p.withColumn("provider", F.lit(i + 1).cast("bigint")) for i, p in enumerate(providers)],
-    ).withColumn("block_date", utc_date("timestamp"))
-    in_range = tagged.join(manifest, "block_date").where(
-        F.col("level").between(F.col("start_level"), F.col("end_level"))
+        [
+            p.select("level", utc_date("timestamp").alias("block_date"), F.lit(i + 1).cast("bigint").alias("provider"))
+            for i, p in enumerate(providers)
+        ],
     )
-    held = in_range.groupBy("block_date", "provider", "start_level", "end_level").agg(
-        F.count_distinct("level").alias("levels")
+    inside = F.col("level").between(F.col("start_level"), F.col("end_level"))
+    held = levels.join(manifest, "block_date").where(inside).distinct().groupBy("block_date", "provider").agg(
+        F.count(F.lit(1)).alias("levels"), F.first("start_level").alias("lo"), F.first("end_level").alias("hi")
     )
-    complete = held.where(F.col("levels") == F.col("end_level") - F.col("start_level") + 1)
+    complete = held.where(F.col("levels") == F.col("hi") - F.col("lo") + 1)
     best = complete.groupBy("block_date").agg(
         F.min("provider").alias("chosen_provider"), F.min_by("levels", "provider").alias("block_count")
     )
-    choice = manifest.select("block_date").join(best, "block_date", "left").select(
-        "block_date",
-        "chosen_provider",
-        F.coalesce(F.col("block_count"), F.lit(0)).cast("bigint").alias("block_count"),
+    return manifest.join(best, "block_date", "left").select(
+        "block_date", "chosen_provider", F.coalesce("block_count", F.lit(0)).alias("block_count"), "start_level", "end_level"
     )
-    chosen = best.select("block_date", F.col("chosen_provider").alias("provider"))
-    blocks = in_range.join(chosen, ["block_date", "provider"], "left_semi").drop(
-        "start_level", "end_level"
-    ).dropDuplicates(["level"])
-    return choice, blocks
+
+
+def chosen_blocks(providers: list[DataFrame], choice: list[tuple[dt.date, int, int, int]]) -> DataFrame:
+    """The blocks of each day ``(block_date, provider, first level, last level)`` from its provider alone.
+
+    Level ranges are pushed down to the scans, so nested blocks of other days stay unread.
+    """
+    parts = []
+    for number, provider in enumerate(providers, 1):
+        ranges: list[list[int]] = []
+        for _, _, lo, hi in sorted(row for row in choice if row[1] == number):
+            if ranges and ranges[-1][1] == lo - 1:
+                ranges[-1][1] = hi
+            else:
+                ranges.append([lo, hi])
+        wanted = reduce(lambda a, b: a | b, [F.col("level").between(lo, hi) for lo, hi in ranges], F.lit(False))
+        parts.append(distinct_blocks(provider.where(wanted)).withColumn("provider", F.lit(number).cast("bigint")))
+    days = [F.lit(row[0]) for row in choice]
+    blocks = reduce(DataFrame.unionByName, parts).withColumn("block_date", utc_date("timestamp"))
+    return blocks.where(F.col("block_date").isin(days)) if days else blocks.limit(0)

@@ -1,9 +1,9 @@
 """JSON-line landing files, one folder per table and UTC day.
 
-Layout: ``{root}/{table}/block_date=YYYY-MM-DD/part-*.json``.  Files keep
-explicit nulls and microsecond timestamps, so a written table reads back
-exactly.  Day folders are replaced with dynamic partition overwrite, so
-writing some days never touches the others.
+Layout: ``{root}/table_name=T/block_date=YYYY-MM-DD/part-*``, so one write can
+feed all tables.  Files keep explicit nulls and microsecond timestamps, so a
+written table reads back exactly.  Day folders are replaced with dynamic
+partition overwrite, so writing some days never touches the others.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def table_dir(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}"
+    return f"{root.rstrip('/')}/table_name={table}"
 
 
 def day_dir(root: str, table: str, day: str | dt.date) -> str:
@@ -62,17 +62,27 @@ def write_days(df: DataFrame, root: str, table: str, day_col: str | None = None)
     )
 
 
-def write_text_days(lines: DataFrame, root: str, table: str) -> None:
-    """Write finished JSON lines ``value`` into the folder of their ``block_date``, replacing only those days."""
+def write_lines(lines: DataFrame, root: str) -> None:
+    """Write finished JSON lines ``value`` into the folders of their ``table_name`` and ``block_date`` in one job.
+
+    Only folders that get a line, be it a blank one, are replaced.
+    """
     (
-        day_clustered(lines)
+        lines.hint("rebalance", "table_name", "block_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("block_date")
-        .text(table_dir(root, table))
+        .partitionBy("table_name", "block_date")
+        .text(root)
     )
 
 
+def landed_rows(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
+    """``table_name``, ``block_date`` and ``row_count`` of every landed table and day of a range; blank lines count 0."""
+    files = spark.read.schema("value string, table_name string, block_date date").option("basePath", root)
+    lines = files.text(f"{root.rstrip('/')}/table_name=*").where(F.col("block_date").between(F.lit(start), F.lit(end)))
+    return lines.groupBy("table_name", "block_date").agg(F.count_if(F.trim("value") != "").alias("row_count"))
+
+
 def day_clustered(df: DataFrame) -> DataFrame:
     """Cluster rows by ``block_date`` before a day-partitioned write.
 

@@ -23,7 +23,7 @@ def write_manifest(ranges: DataFrame, root: str) -> None:
         F.concat_ws(",", F.col("start_level").cast("string"), F.col("end_level").cast("string")).alias("value"),
     )
     (
-        text.coalesce(1)
+        text.repartition(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("block_date")

@@ -65,7 +65,7 @@ def write_markers(markers: DataFrame, root: str) -> None:
     Markers are a few rows per day (one per table), so one task writes them.
     """
     (
-        markers.coalesce(1)
+        markers.repartition(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("block_date")

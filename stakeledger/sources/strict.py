@@ -1,31 +1,32 @@
-"""Strict, declared-schema reading of JSON-line landing files.
+"""Strict reading of JSON lines against declared fields, nested to any depth.
 
-Spark's JSON reader is lenient: it ignores ``nullable=False``, turns a
-quoted integer into NULL and leaves a badly typed column unchecked when the
-column is pruned.  The strict reader therefore parses every line once into a
-``map<string,string>`` (unknown fields are simply not selected), casts each
-declared column with ``try_cast``, and derives three kinds of violation per
-line:
+Spark's JSON reader is lenient: it ignores ``nullable=False``, turns a quoted integer
+into NULL and accepts single quotes.  Here each line is parsed once into a variant,
+which keeps the JSON type of every value.  The declared fields are then taken from it,
+level by level, together with a list of what is wrong in the line:
 
-* ``missing_required``: a required column is absent or null;
+* ``missing_required``: a required field is absent or null;
 * ``bad_type``: a value is present but is not a value of the declared type
   (quoted integers are accepted, as they convert exactly);
 * ``malformed_line``: the line is not exactly one JSON object.
 
-Violations are counted with one global aggregate of per-column counters
-(a partial aggregate per task, one row in the end), then unpivoted into
-``(table_name, column_name, violation, lines)`` rows.
+Unknown fields are dropped.  A field inside a record is named by its path, as in
+``operations.contents.kind``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeledger import schemas
 from stakeledger.functions.columns import utc_date
 
-_MAP = "map<string,string>"
+FAULTS = "_faults"
+_FAULT_LIST = "array<struct<column_name:string,violation:string>>"
 
 
 class SchemaViolation(Exception):
@@ -37,61 +38,121 @@ class SchemaViolation(Exception):
         super().__init__(f"schema violations: {detail}")
 
 
+class Field(NamedTuple):
+    """A declared field: a scalar of a Spark type, or a record if it has ``fields``."""
+
+    name: str
+    type: str = "string"
+    required: bool = False
+    repeated: bool = False
+    fields: tuple[Field, ...] = ()
+
+    @property
+    def ddl(self) -> str:
+        """The field's type as Spark SQL text."""
+        inner = "struct<" + ",".join(f"`{f.name}`:{f.ddl}" for f in self.fields) + ">" if self.fields else self.type
+        return f"array<{inner}>" if self.repeated else inner
+
+
+def table_fields(table: str) -> list[Field]:
+    """The declared columns of a flat table."""
+    return [
+        Field(name, typ.removeprefix("array<").removesuffix(">"), required, typ.startswith("array<"))
+        for name, typ, required in schemas.columns_of(table)
+    ]
+
+
 def one_object(line: Column) -> Column:
-    """The fields of a line that is exactly one JSON object, else NULL."""
-    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{_MAP}>")
-    return F.when((F.size(objects) == 1) & F.trim(line).startswith("{"), objects[0])
+    """The record of a line that is exactly one JSON object, else NULL."""
+    rows = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = F.try_variant_get(rows, "$[1]", "variant").isNull() & F.trim(line).startswith("{")
+    return F.when(alone, F.try_variant_get(rows, "$[0]", "variant"))
+
+
+def _member(record: Column, field: Field) -> Column:
+    return F.try_variant_get(record, f"$['{field.name}']", "variant")
+
+
+def _text(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")
+
+
+def _items(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
+
 
+def _typed(value: Column, field: Field) -> Column:
+    """The value as its declared type; a repeated field without values is an empty array."""
+    if field.repeated:
+        one = field._replace(repeated=False)
+        return F.coalesce(F.transform(_items(value), lambda item: _typed(item, one)), F.array().cast(field.ddl))
+    if field.fields:
+        record = F.struct(*[_typed(_member(value, f), f).alias(f.name) for f in field.fields])
+        return F.when(_text(value).isNotNull(), record)
+    return _text(value).try_cast(field.type)
 
-def _not_a(typ: str, name: str, raw: Column) -> Column:
-    """Whether a value that can be cast is still no value of its type: a nested value as text, part of a timestamp."""
-    if typ == "timestamp":
-        return ~raw.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d")
-    if typ == "string":
-        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), f"$.{name}", "variant"))
-        return F.when(raw.rlike(r"^\s*[\[{]"), kind.rlike("^(OBJECT|ARRAY)")).otherwise(False)
-    return F.lit(False)
 
+def _wrong_scalar(value: Column, field: Field) -> Column:
+    text = _text(value)
+    if field.type == "string":  # a nested value is no text, though it can be written as one
+        return F.when(text.rlike(r"^\s*[\[{]"), F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")).otherwise(False)
+    wrong = text.isNotNull() & text.try_cast(field.type).isNull()
+    if field.type == "timestamp":  # a year or a date alone converts, but is only part of one
+        return wrong | ~text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d")
+    return wrong
 
-def _array_bad(raw: Column, typ: str) -> Column:
-    elem = typ[len("array<") : -1]
-    parsed = F.from_json(raw, "array<string>")
-    bad_elem = F.exists(parsed, lambda x: x.isNotNull() & x.try_cast(elem).isNull())
-    return raw.isNotNull() & (parsed.isNull() | bad_elem)
 
+def _fault(name: str | None, violation: str) -> Column:
+    return F.struct(F.lit(name).cast("string").alias("column_name"), F.lit(violation).alias("violation"))
 
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Typed columns of ``table`` plus per-column violation flags.
 
-    ``lines`` has a ``value`` column of raw text.  The result has every
-    declared column (typed, absent arrays as empty arrays), ``block_date`` =
-    UTC date of ``timestamp``, and boolean flag columns ``_m_<col>``,
-    ``_b_<col>`` and ``_malformed``.
+def _fault_list(*faults: Column) -> Column:
+    return F.array_compact(F.array(*faults)).cast(_FAULT_LIST)
+
+
+def _field_faults(value: Column, field: Field, name: str) -> Column:
+    """Everything wrong with the value of one field, as an array of column paths and violations."""
+    text = _text(value)
+    missing = F.when(text.isNull(), _fault(name, "missing_required")) if field.required else F.lit(None)
+    if field.repeated:
+        items = _items(value)
+        single = [missing, F.when(text.isNotNull() & items.isNull(), _fault(name, "bad_type"))]
+        if field.fields:
+            inner = F.flatten(F.transform(items, lambda item: _inner_faults(item, field, name)))
+            return F.concat(_fault_list(*single), F.coalesce(inner, _fault_list()))
+        wrong = F.exists(items, lambda item: F.coalesce(_wrong_scalar(item, field), F.lit(False)))
+        return _fault_list(*single, F.when(wrong, _fault(name, "bad_type")))
+    if field.fields:
+        return F.when(text.isNull(), _fault_list(missing)).otherwise(_inner_faults(value, field, name))
+    return _fault_list(missing, F.when(_wrong_scalar(value, field), _fault(name, "bad_type")))
+
+
+def _record_faults(record: Column, fields: Sequence[Field], path: str = "") -> Column:
+    return F.concat(*[_field_faults(_member(record, f), f, path + f.name) for f in fields])
+
+
+def _inner_faults(value: Column, field: Field, name: str) -> Column:
+    """What is wrong with a value that should be a record; a null among repeated ones lacks its required fields."""
+    is_other = _text(value).isNotNull() & F.try_variant_get(value, "$", "map<string,variant>").isNull()
+    return F.when(is_other, _fault_list(_fault(name, "bad_type"))).otherwise(_record_faults(value, field.fields, name + "."))
+
+
+def parse_records(lines: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+    """The declared fields of each line ``value``, typed, with its faults in ``_faults``.
+
+    Columns named in ``keep`` are passed on.
     """
-    cols = schemas.columns_of(table)
-    parsed = lines.select("value", one_object(F.col("value")).alias("_m"))
-    out = []
-    flags = [F.col("_m").isNull().alias("_malformed")]
-    for name, typ, required in cols:
-        raw = F.try_element_at(F.col("_m"), F.lit(name))
-        if typ.startswith("array<"):
-            elem = typ[len("array<") : -1]
-            arr = F.from_json(raw, "array<string>")
-            typed = F.coalesce(
-                F.transform(arr, lambda x: x.try_cast(elem)), F.array().cast(typ)
-            )
-            bad = _array_bad(raw, typ)
-        else:
-            typed = raw.try_cast(typ)
-            bad = raw.isNotNull() & (typed.isNull() | _not_a(typ, name, raw))
-        out.append(typed.alias(name))
-        flags.append((F.col("_m").isNotNull() & bad).alias(f"_b_{name}"))
-        if required:
-            flags.append((F.col("_m").isNotNull() & raw.isNull()).alias(f"_m_{name}"))
-    typed_df = parsed.select(*out, *flags)
-    if "timestamp" in [c[0] for c in cols]:
-        typed_df = typed_df.withColumn("block_date", utc_date("timestamp"))
-    return typed_df
+    parsed = lines.select(*keep, one_object(F.col("value")).alias("_record"))
+    record = F.col("_record")
+    malformed = _fault_list(_fault(None, "malformed_line"))
+    faults = F.when(record.isNull(), malformed).otherwise(_record_faults(record, fields))
+    return parsed.select(*keep, *[_typed(_member(record, f), f).alias(f.name) for f in fields], faults.alias(FAULTS))
+
+
+def parse_lines(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed columns of a flat table, ``_faults``, and ``block_date``, the UTC date of ``timestamp``."""
+    parsed = parse_records(lines, table_fields(table), keep)
+    return parsed.withColumn("block_date", utc_date("timestamp")) if "timestamp" in parsed.columns else parsed
 
 
 def typed_rows(parsed: DataFrame, table: str, with_day: bool = True) -> DataFrame:
@@ -102,26 +163,10 @@ def typed_rows(parsed: DataFrame, table: str, with_day: bool = True) -> DataFram
 
 
 def violation_counts(parsed: DataFrame, table: str) -> DataFrame:
-    """``(table_name, column_name, violation, lines)`` for every violation that occurs.
-
-    All counters are summed in one aggregate (one partial row per task),
-    which is then unpivoted into one row per counter.
-    """
-    flag_cols = [c for c in parsed.columns if c.startswith("_m_") or c.startswith("_b_") or c == "_malformed"]
-    sums = parsed.agg(*[F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).alias(c) for c in flag_cols])
-    long = sums.unpivot([], flag_cols, "flag", "lines")
-    flag = F.col("flag")
-    column = F.when(flag == "_malformed", F.lit(None).cast("string")).otherwise(F.expr("substring(flag, 4)"))
-    violation = (
-        F.when(flag == "_malformed", F.lit("malformed_line"))
-        .when(flag.startswith("_m_"), F.lit("missing_required"))
-        .otherwise(F.lit("bad_type"))
-    )
-    return long.where(F.col("lines") > 0).select(
-        F.lit(table).alias("table_name"),
-        column.alias("column_name"),
-        violation.alias("violation"),
-        F.col("lines").cast("bigint").alias("lines"),
+    """``(table_name, column_name, violation, lines)`` for every violation that occurs."""
+    faulty = parsed.where(F.size(FAULTS) > 0).select(F.explode(F.array_distinct(FAULTS)).alias("fault"))
+    return faulty.groupBy("fault").agg(F.count(F.lit(1)).alias("lines")).select(
+        F.lit(table).alias("table_name"), "fault.column_name", "fault.violation", "lines"
     )
 
 

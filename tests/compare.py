@@ -36,12 +36,12 @@ def _norm(v):
         return v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

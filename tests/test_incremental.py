@@ -14,6 +14,7 @@ from stakeledger import schemas
 from stakeledger.functions.columns import utc_date
 from stakeledger.operators import ledger as L
 from stakeledger.plans.load import load_table
+from stakeledger.plans import refresh
 from stakeledger.plans.refresh import ingest_landing, late_day_refresh
 from stakeledger.sources import landing
 from stakeledger.sources.tables import read_table
@@ -87,7 +88,7 @@ def test_streamed_dedup_keeps_one_row_per_key(spark, data_dir):
 
 def test_ingest_fails_on_a_bad_line_and_commits_nothing(spark):
     root = tempfile.mkdtemp(prefix="run-")
-    land = os.path.join(root, "land", "balance_updates", "block_date=2018-07-01")
+    land = os.path.join(root, "land", "table_name=balance_updates", "block_date=2018-07-01")
     os.makedirs(land)
     with open(os.path.join(land, "part-0.json"), "w", encoding="utf-8") as fh:
         # Made-up lines: one valid update and one without its required change.
@@ -119,3 +120,44 @@ def test_refresh_and_ingest_keep_rows_that_lie_in_another_day_folder(spark, data
     full = load_table(spark, land, table, os.path.join(root, "full"))
     assert sorted_rows(got.collect()) == sorted_rows(full.select(*got.columns).collect())
     assert got.where(F.col("block_date") == F.lit(days[1])).count() == tx.where(day == days[1]).count() + 2
+
+
+def test_a_stop_between_write_and_commit_neither_loses_nor_repeats_rows(spark, data_dir, monkeypatch):
+    table = "balance_updates"
+    df = read_table(spark, os.path.join(data_dir, "odd"), table).select(*schemas.names_of(table))
+    root = tempfile.mkdtemp(prefix="run-")
+    land, out, ck = os.path.join(root, "land"), os.path.join(root, "table"), os.path.join(root, "ck")
+    landing.write_days(df, land, table)
+    reload_folders = refresh.reload_folders
+
+    def stopped(*args):
+        reload_folders(*args)
+        raise RuntimeError("stopped before the batch was committed")
+
+    monkeypatch.setattr(refresh, "reload_folders", stopped)
+    with pytest.raises(Exception, match="stopped before"):
+        ingest_landing(spark, land, table, out, ck)
+    monkeypatch.setattr(refresh, "reload_folders", reload_folders)
+    got = ingest_landing(spark, land, table, out, ck)
+    assert sorted_rows(got.select(*df.columns).collect()) == sorted_rows(df.collect())
+
+
+def test_a_stray_row_reloads_only_the_days_its_folder_feeds(spark, data_dir):
+    table = "transaction_operations"
+    tx = read_table(spark, os.path.join(data_dir, "odd"), table).select(*schemas.names_of(table))
+    days = _days(tx)
+    root = tempfile.mkdtemp(prefix="run-")
+    land, out, state = os.path.join(root, "land"), os.path.join(root, "table"), os.path.join(root, "state")
+    day = utc_date("timestamp")
+    landing.write_days(tx, land, table)
+    landing.write_day(tx.where(day == days[0]).unionByName(tx.where(day == days[1]).limit(2)), land, table, days[0])
+    late_day_refresh(spark, land, table, out, state)
+
+    def files() -> dict[str, list[str]]:
+        return {d: sorted(os.listdir(os.path.join(out, d))) for d in os.listdir(out) if d.startswith("block_date=")}
+
+    before = files()
+    landing.write_day(tx.where(day == days[0]).limit(1), land, table, days[0])
+    got = late_day_refresh(spark, land, table, out, state)
+    assert {d for d, names in files().items() if names != before[d]} == {f"block_date={d}" for d in days[:2]}
+    assert got.where(F.col("block_date") == F.lit(days[1])).count() == tx.where(day == days[1]).count()

@@ -24,7 +24,7 @@ GOOD = [
 
 
 def _land(root: str, day: str, lines: list[str]) -> None:
-    folder = os.path.join(root, "balance_updates", f"block_date={day}")
+    folder = os.path.join(root, "table_name=balance_updates", f"block_date={day}")
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, "balance_updates.json"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
@@ -54,6 +54,7 @@ def test_each_violation_is_counted(spark):
         "[1, 2]",
         GOOD[0] + " trailing text",
         GOOD[0] + ", " + GOOD[1],
+        GOOD[0].replace('"', "'"),
         GOOD[0].replace('"tz1a"', '{"address": "tz1a"}'),
         GOOD[0].replace("2018-07-01T10:00:00.123456Z", "2018"),
     ]
@@ -68,7 +69,7 @@ def test_each_violation_is_counted(spark):
         ("change", "bad_type"): 1,
         ("contract", "bad_type"): 1,
         ("timestamp", "bad_type"): 1,
-        (None, "malformed_line"): 4,
+        (None, "malformed_line"): 5,
     }
 
 
