@@ -3,7 +3,7 @@
 A :class:`WordMerger` reads the vocabulary file of a BPE tokenizer that has
 lower-case words, word ends and byte symbols.  The characters of a batch of
 texts lie in one array.  Words are cut by character class, equal words are
-found by a rolling 64-bit hash and merged once.  In each merging round every
+found by a 64-bit hash and merged once.  In each merging round every
 word finds its lowest-ranked neighbouring pair and merges all occurrences of
 that pair at once, so the number of rounds depends on the longest word and not
 on the number of words.
@@ -20,6 +20,8 @@ import numpy as np
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
+from stakeledger.llm.hashing import run_hashes
+
 BATCH_CHARS = 3_000_000
 KNOWN_WORDS = 1_500_000
 SPACE, LETTER, DIGIT, OTHER, UNKNOWN = range(5)
@@ -27,8 +29,6 @@ SPACE, LETTER, DIGIT, OTHER, UNKNOWN = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 BEYOND_LATIN_1 = re.compile("[^\0-ÿ]")
 NO_PAIR = np.iinfo(np.int32).max
-BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 2**64)
 
 
 def byte_characters() -> list[str]:
@@ -38,18 +38,6 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-@functools.lru_cache(maxsize=4)
-def power_table(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` of 1, base, base squared and so on, modulo 2**64."""
-    return power_table(base, max(n, 1).bit_length())[:n]
-
-
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indexes ``start .. start + size - 1`` of every piece, end to end."""
     ends = np.cumsum(sizes)
@@ -196,9 +184,7 @@ class WordMerger:
         # A word ends where the next one starts or at white space, whichever comes first.
         spaces = np.flatnonzero(kind == SPACE)
         last = np.minimum(np.r_[first[1:], len(codes)], spaces[np.searchsorted(spaces, first)])
-        sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(codes)), out=sums[1:])
-        hashes = (sums[last] - sums[first]) * powers(BASE_INVERSE, len(codes))[first]
+        hashes = run_hashes(codes, first, last)
         unique, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         where = self.look_up(unique, first[at], (last - first)[at], codes)
         sizes = self.known_sizes[where][inverse]

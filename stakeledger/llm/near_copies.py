@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeledger.llm.shingles import mix, shingle_hashes, word_hashes
+from stakeledger.llm.hashing import mix
+from stakeledger.llm.shingles import shingle_hashes, word_hashes
 from stakeledger.operators.components import connected_components
 from stakeledger.session import fresh_dir, shared_root
 
@@ -221,8 +222,10 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = WORD
     Texts with equal words are one text from the start.  Texts that share a band
     are first compared with one of them, twice with another choice, which joins
     large groups in few comparisons.  Texts that still share a band with another
-    class are then compared wherever their rare shingles allow a link, so none
-    within a band is lost.
+    class are then compared wherever their rare shingles allow a link.  None of these
+    steps drops a link; only a pair that shares no band is missed, 1 in 14,000 right at
+    the default threshold.  Shingles are worked out a second time for the texts that
+    share a band, which moves less than keeping those of all texts.
     """
     spark = docs.sparkSession
     shared_root(spark)

@@ -4,19 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 
-from stakeledger.llm.merging import BASE, BASE_INVERSE, powers
+from stakeledger.llm.hashing import mix, run_hashes
 
 #: Bytes of words: ASCII letters and digits, and every byte of other characters.
 IN_WORD = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, case ignored, and how many words each text has."""
     raw = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
@@ -24,9 +17,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     inside = IN_WORD[data]
     change = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     first, last = change[::2], change[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[last] - sums[first]) * powers(BASE_INVERSE, len(data))[first])
+    hashes = run_hashes(data, first, last)
     text_ends = np.cumsum([len(r) + 1 for r in raw])
     return hashes, np.diff(np.r_[0, np.searchsorted(first, text_ends, "right")])
 

@@ -98,6 +98,14 @@ def test_near_copies_may_repeat_a_passage(spark):
     assert [got[i] for i in range(200)] == [i - i % 2 for i in range(200)]
 
 
+def test_near_copies_of_odd_rows(spark):
+    long = " ".join(f"w{i * 7919 % 10007}" for i in range(200_000))
+    rows = [(5, long), (3, long + " end"), (None, long), (None, "only here"), (7, "only here"), (7, "only here"), (9, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, group_near_copies(docs).collect()), key=str)
+    assert got == sorted([(5, 3), (3, 3), (None, 3), (None, 7), (7, 7), (7, 7), (9, 8), (8, 8)], key=str)
+
+
 def test_toxicity_on_held_out_texts(spark):
     insults = ["grublek", "vornash", "plimtok", "zendrik", "quosbat"]  # made up for the test
     texts = []

@@ -15,10 +15,13 @@ from stakeledger.llm.packing import pack_documents, plan_sequences
 from stakeledger.llm.token_counts import count_tokens
 from stakeledger.llm.vocabularies import WORD_BPE, read_vocabulary
 
+# Two words of 1,024 letters that share every hash built from sums of powers modulo 2**64.
+TWINS = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(1024)) for k in (0, 1)]
 # Texts made up for the test: contractions, repeats, special strings, accents, ideographs and odd spaces.
 TEXTS = [
     None, "", "  ", "It's we'll 'tis!!", "aaaa aaaaaaa aaa", "a <|endoftext|> b<|startoftext|>", "Çà É straße ΣΑΣ",
     "漢字かな 123 4a5", "tab\tline end\x1c", "word " * 3000, "x" * 5000, "It's we'll 'tis!!",
+    " ".join(TWINS), *TWINS,
 ]
 SCHEMA = "doc_id long, text string, rank string, length string"
 
