@@ -11,12 +11,13 @@ and must be found however often a passage repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeledger.llm.hashing import mix
@@ -32,6 +33,7 @@ HUB_ROUNDS = 2
 NO_ID = 2**63 - 1
 TURN_STEP = 0xD1342543DE82EF95
 PARITIES = 1024
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SIGNED = "doc_id long, digest binary, size int, bands array<long>, parities binary"
 
 
@@ -227,8 +229,28 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = WORD
     the default threshold.  Shingles are worked out a second time for the texts that
     share a band, which moves less than keeping those of all texts.
     """
+    shared_root(docs.sparkSession)
+    with spent_shuffles_removed(docs.sparkSession):
+        return find_classes(docs, threshold, width)
+
+
+@contextmanager
+def spent_shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Free the disk that a step's shuffles take as soon as the step is done.
+
+    For jobs of many steps that each store their result, so no shuffle is read again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def find_classes(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The steps of :func:`group_near_copies`."""
     spark = docs.sparkSession
-    shared_root(spark)
     path = fresh_dir(spark, "signed-texts")
     signed(docs, width).write.parquet(path)
     rows = spark.read.parquet(path)
