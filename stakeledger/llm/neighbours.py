@@ -85,7 +85,7 @@ def search_top(vectors: DataFrame, every: int = 100, k: int = 10, block_rows: in
                 for part, score in enumerate(scores):
                     own = query_ids[:, None] == ids[None, :]
                     least = score.min(axis=1)
-                    open_scores = np.where(own, np.iinfo(np.int64).min, score.astype(np.int64))
+                    open_scores = np.where(own, -np.iinfo(np.int64).max, score.astype(np.int64))
                     best = np.argpartition(-open_scores, min(k, len(ids)) - 1, axis=1)[:, :k]
                     n = best.shape[1]
                     yield pa.RecordBatch.from_pydict({

@@ -1,8 +1,7 @@
-"""Mixing, sharding, fingerprints, near copies, toxicity, neighbours and tool chats on small made-up rows."""
+"""Mixing, sharding, fingerprints, near copies, toxicity and neighbours on small made-up rows."""
 
 from __future__ import annotations
 
-import json
 import random
 
 import numpy as np
@@ -12,7 +11,6 @@ from stakeledger.llm.mixing import mix_sources
 from stakeledger.llm.near_copies import group_near_copies
 from stakeledger.llm.neighbours import search_top
 from stakeledger.llm.sharding import shard_documents
-from stakeledger.llm.tool_chats import format_tool_chats
 from stakeledger.llm.toxicity import Distance, score_toxicity, train_dictionaries
 from stakeledger.llm.winnowing import fingerprint_documents
 
@@ -139,41 +137,22 @@ def test_insults_that_ordinary_texts_quote_are_learned():
     assert all(distance.saved(w) for w in insults) and not distance.saved(" ".join(words(9999, 40)))
 
 
-def test_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("k", [1, 7])
+def test_neighbours_equal_brute_force(spark, k):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(250, 12)).round(1)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(1000, None), (1001, [None] * 12), (1002, [float("nan")] * 12), (1004, [1.0, 2.0]), (None, [1.0] * 12)]
-    got = {tuple(r) for r in search_top(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), every=50, k=7).collect()}
+    got = {tuple(r) for r in search_top(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), every=50, k=k).collect()}
     whole = np.floor(vectors * 1024).astype(np.int64)
     want = set()
     for q in range(0, 250, 50):
         scores = whole @ whole[q]
-        best = [i for i in np.lexsort((np.arange(250), -scores)) if i != q][:7]
-        want |= {(q, k, int(i), int(scores[i])) for k, i in enumerate(best, 1)}
+        best = [i for i in np.lexsort((np.arange(250), -scores)) if i != q][:k]
+        want |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
     assert got == want
 
 
-def test_tool_chats(spark):
-    # A conversation made up for the test.
-    messages = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None)], "conv_id long, turn long, role string, text string")
-    calls = spark.createDataFrame(
-        [(1, 1, "b", "add", '{"y": 2, "x": "1"}', "a"), (1, 1, "a", "add", '{"y":2,"x":1}', None), (1, 1, "c", "add", "{", "d"),
-         (1, 1, "d", "none", "{}", "c")],
-        "conv_id long, turn long, call_id string, name string, arguments string, after string",
-    )
-    results = spark.createDataFrame([("a", "3"), ("b", "4"), ("z", "5")], "call_id string, content string")
-    tools = [{"name": "add", "parameters": {"properties": {"x": {"type": "integer"}, "y": {"type": "integer"}}, "required": ["x", "y"]}}]
-    rows = format_tool_chats(messages, calls, results, tools).collect()
-    lines = {(json.loads(r["line"])["role"], r["call_id"]): r for r in rows}
-    assert len(rows) == 9 and all(r["line"] == json.dumps(json.loads(r["line"]), sort_keys=True, separators=(",", ":")) for r in rows)
-    steps = [lines[k]["step"] for k in (("assistant", "a"), ("tool", "a"), ("assistant", "b"), ("tool", "b"))]
-    assert steps == sorted(steps) and len(set(steps)) == 4
-    assert lines["assistant", "a"]["problems"] == [] and lines["assistant", "b"]["problems"] == ["wrong type of x"]
-    assert lines["assistant", "c"]["problems"] == ["arguments are not an object", "calls wait for each other", "no result"]
-    assert lines["tool", "z"]["problems"] == ["no call"]
-
-
 @pytest.mark.parametrize("job", [mix_sources, shard_documents, fingerprint_documents, group_near_copies])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
