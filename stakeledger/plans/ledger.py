@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakeledger.operators import coins as CO
 from stakeledger.operators import ledger as L
 from stakeledger.session import prepare
 from stakeledger.sources.tables import read_table
@@ -71,3 +72,15 @@ def supply_daily(spark: SparkSession, root: str) -> DataFrame:
     """Coins in existence at the end of every UTC day, and the day's issuance."""
     prepare(spark)
     return L.supply_daily(read_table(spark, root, "balance_updates"), read_table(spark, root, "migrations"))
+
+
+def overdrawn_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses whose balance falls below zero, and whether repeated rows are to blame."""
+    prepare(spark)
+    return CO.overdrawn_addresses(read_table(spark, root, "balance_updates"), read_table(spark, root, "migrations"))
+
+
+def spent_coin_age(spark: SparkSession, root: str) -> DataFrame:
+    """Coins spent per UTC day by the day on which their owners had received them."""
+    prepare(spark)
+    return CO.spent_coin_age(read_table(spark, root, "balance_updates"), read_table(spark, root, "migrations"))

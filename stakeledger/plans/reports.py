@@ -6,11 +6,15 @@ filters reach the Parquet scans) and returns one DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakeledger import schemas
 from stakeledger.operators import accounts as A
 from stakeledger.operators import chain as CH
+from stakeledger.operators import explorer as EX
 from stakeledger.operators import governance as G
 from stakeledger.operators import ledger as L
 from stakeledger.operators import quality as Q
@@ -24,6 +28,8 @@ from stakeledger.sources.tables import kind_frames, read_kind, read_table
 TOP_K = 1000
 # Smallest amount, in micro-units, that makes a transfer a whale transfer (1,000 units).
 WHALE_THRESHOLD = 1_000_000_000
+# From when on the money of a robbed account is followed.
+TRACED_SINCE = dt.datetime(2018, 8, 15, tzinfo=dt.timezone.utc)
 # Endorsement slots per block in the protocol period the tables cover.
 SLOTS_PER_BLOCK = 32
 
@@ -234,6 +240,28 @@ def unrevealed_spenders(spark: SparkSession, root: str) -> DataFrame:
     return A.unrevealed_spenders(_kinds(spark, root, schemas.MANAGER_KINDS))
 
 
+def address_operation_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every operation that names an address, and in which role, stored in order of address."""
+    index = EX.address_operations(_kinds(spark, root, schemas.DEFAULT_KINDS))
+    path = fresh_dir(spark, "address-index")
+    EX.write_address_index(index, path)
+    return spark.read.parquet(path)
+
+
+def contract_code_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts that run the same program, and how much it is used."""
+    return EX.contract_code_reuse(_t(spark, root, "origination_operations"), _t(spark, root, "transaction_operations"))
+
+
+def trace_funds(spark: SparkSession, root: str, account: str | None = None, since: dt.datetime = TRACED_SINCE) -> DataFrame:
+    """Where the money of an account could have gone; by default, the sender of the largest transfer."""
+    transactions = _t(spark, root, "transaction_operations")
+    if account is None:
+        largest = EX.value_transfers(transactions).orderBy(F.desc("amount"), "at").select("source").first()
+        account = largest["source"] if largest else ""
+    return EX.trace_funds(transactions, account, since)
+
+
 def operations_view(spark: SparkSession, root: str) -> DataFrame:
     """The envelope of every operation table, stacked with its kind, as the view ``operations``."""
     frames = _kinds(spark, root, schemas.DEFAULT_KINDS)
