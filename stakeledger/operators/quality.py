@@ -95,20 +95,18 @@ def deduplicate_operations(df: DataFrame, key: list[str] | None = None) -> tuple
 
     Rows sharing the key (NULLs equal, as in grouping) are copies.  A key
     whose copies are identical keeps one of them; a key whose copies differ
-    in any column goes whole to the quarantine.  Identity is decided with
-    ``min`` and ``max`` of the row as a struct per key: one partially
-    aggregated ``groupBy``, never a per-key collection of rows.
+    in any column goes whole to the quarantine.  Whole rows are compared, and
+    moved, only where their key repeats.
     """
     key = key or list(POSITION_KEY)
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    per_key = df.groupBy(*key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    same = F.col("lo").eqNullSafe(F.col("hi"))
-    cleaned = per_key.where(same).select(*[F.col(f"lo.{c}").alias(c) for c in cols])
-    conflicting = per_key.where(~same).select(*key)
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(conflicting[k]) for k in key])
-    quarantine = df.join(conflicting, cond, "left_semi")
-    return cleaned, quarantine
+    variants = distinct_copies(df, key)
+    conflicting = variants.groupBy(*key).count().where("count > 1").select(*[F.col(k).alias(f"_c_{k}") for k in key])
+
+    def in_conflict(rows: DataFrame) -> Column:
+        return reduce(lambda a, b: a & b, [rows[k].eqNullSafe(conflicting[f"_c_{k}"]) for k in key])
+
+    cleaned = variants.join(conflicting, in_conflict(variants), "left_anti")
+    return cleaned, df.join(conflicting, in_conflict(df), "left_semi")
 
 
 def fee_reconciliation(frames: dict[str, DataFrame], updates: DataFrame) -> DataFrame:
