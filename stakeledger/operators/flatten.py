@@ -9,7 +9,7 @@ of the flat tables, all zero-based.
 Flattening uses ``posexplode`` generators and higher-order array functions:
 no shuffle, no Python.
 Repeated raw rows of one level are identical copies; :func:`distinct_blocks`
-keeps one per level.
+keeps one per level.  Columns of the raw block named in ``keep`` are carried along.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def block_range_scan(raw: DataFrame, start: int, end: int) -> DataFrame:
     return distinct_blocks(rows.select("level", "block_hash", "timestamp", "baker"))
 
 
-def flatten_blocks(raw: DataFrame) -> DataFrame:
+def flatten_blocks(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One header row per block with its operation-group and operation counts.
 
     ``number_of_operations`` counts every content and every internal result,
@@ -59,22 +59,24 @@ def flatten_blocks(raw: DataFrame) -> DataFrame:
         *[F.col(c) for c in schemas.HEADER_COLUMNS],
         length_or_zero(F.col("operations")).cast("bigint").alias("number_of_operation_groups"),
         ops_count.cast("bigint").alias("number_of_operations"),
+        *keep,
     )
 
 
-def contents(raw: DataFrame) -> DataFrame:
+def contents(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per content with block identity, operation fields and three positions."""
     groups = raw.select(
-        "level", "timestamp", "block_hash", F.posexplode("operations").alias("operation_group_index", "g")
+        "level", "timestamp", "block_hash", *keep, F.posexplode("operations").alias("operation_group_index", "g")
     )
     ops = groups.select(
-        "level", "timestamp", "block_hash", "operation_group_index",
+        "level", "timestamp", "block_hash", *keep, "operation_group_index",
         F.posexplode("g").alias("operation_index", "op"),
     )
     return ops.select(
         "level",
         "timestamp",
         "block_hash",
+        *keep,
         F.col("op.branch").alias("branch"),
         F.col("op.signature").alias("signature"),
         F.col("op.hash").alias("operation_hash"),
@@ -97,7 +99,7 @@ _IDENTITY = [
 ]
 
 
-def flatten_operations(raw: DataFrame) -> DataFrame:
+def flatten_operations(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per content and one per internal result, with zero-based positions.
 
     A content and its internal results are gathered into one array and exploded
@@ -109,13 +111,14 @@ def flatten_operations(raw: DataFrame) -> DataFrame:
         "transform(coalesce(c.internal_results, array()), "
         f"(r, i) -> named_struct('place', i, {fields.format('r')}))"
     )
-    rows = contents(raw).select(*_IDENTITY, F.explode(F.expr(f"concat({own}, {internal})")).alias("x"))
+    rows = contents(raw, keep).select(*_IDENTITY, *keep, F.explode(F.expr(f"concat({own}, {internal})")).alias("x"))
     out = rows.select(
         *_IDENTITY,
         F.col("x.place").alias("internal_operation_index"),
         F.col("x.kind").alias("operation_kind"),
         F.col("x.status").alias("status"),
         F.col("x.payload").alias("payload"),
+        *keep,
     )
     return out.select(
         *[F.col(c).cast("bigint").alias(c) if c.endswith("_index") else F.col(c) for c in out.columns]
@@ -189,7 +192,7 @@ def _all_updates_sql() -> str:
     return f"concat({block}, {ops})"
 
 
-def flatten_balance_updates(raw: DataFrame) -> DataFrame:
+def flatten_balance_updates(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Balance updates from their four nesting places, tagged with type, position and status.
 
     * block updates: type ``block``, no operation position, no status;
@@ -201,7 +204,7 @@ def flatten_balance_updates(raw: DataFrame) -> DataFrame:
     ``transform`` functions and exploded once, so a block is read and
     exploded in a single pass.
     """
-    rows = raw.select("level", "timestamp", "block_hash", F.explode(F.expr(_all_updates_sql())).alias("x"))
+    rows = raw.select("level", "timestamp", "block_hash", *keep, F.explode(F.expr(_all_updates_sql())).alias("x"))
     return rows.select(
         "level",
         "timestamp",
@@ -219,6 +222,7 @@ def flatten_balance_updates(raw: DataFrame) -> DataFrame:
         F.col("x.u.delegate").alias("delegate"),
         F.col("x.u.change").alias("change"),
         F.col("x.u.category").alias("category"),
+        *keep,
     )
 
 

@@ -52,7 +52,7 @@ def changed_folders(current: DataFrame, previous: DataFrame) -> DataFrame:
     return joined.where(differs).select(F.coalesce("c.folder", "p.folder").alias("folder")).distinct()
 
 
-def _latest(spark: SparkSession, path: str, ddl: str) -> tuple[int, DataFrame | None]:
+def latest_state(spark: SparkSession, path: str, ddl: str) -> tuple[int, DataFrame | None]:
     """The number and the rows of the last state stored below ``path``; 0 and none before the first."""
     try:
         stored = spark.read.schema(f"{ddl}, run bigint").parquet(path)
@@ -64,7 +64,7 @@ def _latest(spark: SparkSession, path: str, ddl: str) -> tuple[int, DataFrame |
     return (last, stored.where(F.col("run") == last).drop("run")) if last is not None else (0, None)
 
 
-def _store(state: DataFrame, path: str, run: int) -> None:
+def store_state(state: DataFrame, path: str, run: int) -> None:
     """Store a state beside the earlier ones, so a stop while writing leaves the last complete one."""
     state.repartition(1).write.mode("overwrite").parquet(f"{path}/run={run}")
 
@@ -98,12 +98,12 @@ def late_day_refresh(
     shared_root(spark)
     current = list_landing(spark, landing_root, table).checkpoint()
     listings = f"{state_path.rstrip('/')}/files"
-    run, previous = _latest(spark, listings, _LISTING_DDL)
+    run, previous = latest_state(spark, listings, _LISTING_DDL)
     changed = current.select("folder").distinct() if previous is None else changed_folders(current, previous)
     folders = [r["folder"] for r in changed.collect()]
     if folders:
         reload_folders(spark, landing_root, table, table_path, f"{state_path.rstrip('/')}/fed", folders)
-        _store(current, listings, run + 1)
+        store_state(current, listings, run + 1)
     return spark.read.parquet(table_path)
 
 
@@ -111,7 +111,7 @@ def reload_folders(
     spark: SparkSession, landing_root: str, table: str, table_path: str, state_path: str, folders: list[dt.date]
 ) -> None:
     """Replace every day that the given landing folders feed or fed, after checking their lines."""
-    run, stored = _latest(spark, state_path, _FED_DDL)
+    run, stored = latest_state(spark, state_path, _FED_DDL)
     fed = {tuple(r) for r in stored.collect()} if stored is not None else set()
     lines = landing.read_lines(spark, landing_root, table, folders).withColumnRenamed("block_date", "folder")
     work = f"{table_path.rstrip('/')}_staging-{uuid.uuid4().hex[:8]}"
@@ -136,6 +136,6 @@ def reload_folders(
         )
         for day in days - {day for _, day in feeds | kept}:
             rows.drop("block_date").limit(0).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/block_date={day.isoformat()}")
-        _store(spark.createDataFrame(sorted(feeds | kept), _FED_DDL), state_path, run + 1)
+        store_state(spark.createDataFrame(sorted(feeds | kept), _FED_DDL), state_path, run + 1)
     finally:
         remove_own_dir(spark, work)
