@@ -18,13 +18,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeledger.plans.load import remove_own_dir, stage_table
 from stakeledger.session import shared_root
 from stakeledger.sources import landing
+from stakeledger.sources.state import latest_state, store_state
 from stakeledger.sources.strict import SchemaViolation, parse_lines, typed_rows, violation_counts
 from stakeledger.streaming.jobs import run_available
 
@@ -52,23 +52,6 @@ def changed_folders(current: DataFrame, previous: DataFrame) -> DataFrame:
     return joined.where(differs).select(F.coalesce("c.folder", "p.folder").alias("folder")).distinct()
 
 
-def latest_state(spark: SparkSession, path: str, ddl: str) -> tuple[int, DataFrame | None]:
-    """The number and the rows of the last state stored below ``path``; 0 and none before the first."""
-    try:
-        stored = spark.read.schema(f"{ddl}, run bigint").parquet(path)
-        last = stored.agg(F.max("run")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
-    return (last, stored.where(F.col("run") == last).drop("run")) if last is not None else (0, None)
-
-
-def store_state(state: DataFrame, path: str, run: int) -> None:
-    """Store a state beside the earlier ones, so a stop while writing leaves the last complete one."""
-    state.repartition(1).write.mode("overwrite").parquet(f"{path}/run={run}")
-
-
 def ingest_landing(spark: SparkSession, landing_root: str, table: str, table_path: str, checkpoint: str) -> DataFrame:
     """Bring newly landed day files into the table, from where the last run with ``checkpoint`` stopped.
 

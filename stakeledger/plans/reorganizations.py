@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stakeledger.operators.flatten import distinct_blocks, flatten_balance_updates, flatten_blocks, flatten_operations
-from stakeledger.plans.refresh import latest_state, store_state
+from stakeledger.sources.state import latest_state, store_state
 from stakeledger.streaming.jobs import read_stream, run_available
 
 CHAIN_TABLES = {"blocks": flatten_blocks, "operations": flatten_operations, "balance_updates": flatten_balance_updates}

@@ -9,7 +9,8 @@ from the checkpoint without losing or repeating input.
 Aggregating jobs emit the groups a micro-batch changed (update mode) through
 ``foreachBatch`` into a changelog table with one folder per batch id.  A
 retried batch overwrites its own folder, so the changelog is exactly-once.
-The current state of a report is the latest changelog row of each key.
+The current state of a report is the latest changelog row of each key.  Snapshots
+of that state absorb the changelog: a run reads the last one and newer changes.
 Row-level jobs append to a Parquet file sink, whose commit log makes them
 exactly-once on its own.
 
@@ -19,6 +20,8 @@ every key; stateful jobs keep it in the RocksDB state store provider.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +30,7 @@ from stakeledger import schemas
 from stakeledger.functions.columns import is_effective, ledger_address
 from stakeledger.operators import flatten as FL
 from stakeledger.schemas import POSITION_KEY
+from stakeledger.sources.state import latest_state, store_state
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -66,18 +70,35 @@ def run_available(writer, checkpoint: str, sink: str | None = None) -> None:
 def _changelog_writer(out: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
 
     return write
 
 
 def latest_per_key(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current state of a changelog: the row of each key from its latest batch."""
-    log = spark.read.parquet(out)
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("s")
-    )
-    return latest.select(*keys, *[F.col(f"s.{v}").alias(v) for v in values])
+    """Current state of a changelog: the row of each key from its latest batch.
+
+    A new snapshot is stored once the changes since the last one are as many as its
+    rows.  So a run reads at most about twice the current state, and all snapshots
+    together hold no more rows than the changelog.
+    """
+    run, state = latest_state(spark, f"{out}/snapshots", "part string, next_batch bigint")
+    part, next_batch = state.first() if state is not None else (None, 0)
+    newer = spark.read.parquet(f"{out}/changes").where(F.col("batch_id") >= next_batch).select(*keys, *values, "batch_id")
+    changes, last = newer.agg(F.count(F.lit(1)), F.max("batch_id")).first()
+    rows, held = newer, 0
+    if part is not None:
+        snapshot = spark.read.parquet(f"{out}/snapshot-parts/{part}")
+        rows, held = snapshot.unionByName(newer), snapshot.count()
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), "batch_id").alias("s"), F.max("batch_id").cast("bigint").alias("batch_id")
+    ).select(*keys, *[F.col(f"s.{v}").alias(v) for v in values], "batch_id")
+    if changes and changes >= held:
+        part = uuid.uuid4().hex
+        latest.write.parquet(f"{out}/snapshot-parts/{part}")
+        store_state(spark.createDataFrame([(part, last + 1)], "part string, next_batch bigint"), f"{out}/snapshots", run + 1)
+        latest = spark.read.parquet(f"{out}/snapshot-parts/{part}")
+    return latest.drop("batch_id")
 
 
 def run_aggregate(agg: DataFrame, out: str, checkpoint: str, transform=None) -> None:

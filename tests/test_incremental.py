@@ -76,6 +76,27 @@ def test_streamed_balances_equal_batch_balances(spark, data_dir):
     assert sorted_rows(got.collect()) == sorted_rows(expected.collect())
 
 
+def test_snapshots_absorb_the_changes(spark, tmp_path):
+    out = str(tmp_path)
+
+    def change(batch, rows):
+        spark.createDataFrame(rows, "address string, balance long").write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch}")
+
+    def current():
+        rows = {tuple(r) for r in S.latest_per_key(spark, out, ["address"], ["balance"]).collect()}
+        return rows, len(os.listdir(f"{out}/snapshot-parts"))
+
+    change(0, [("a", 1), ("b", 1), (None, 1)])
+    assert current() == ({("a", 1), ("b", 1), (None, 1)}, 1)
+    change(0, [("d", 9)])  # the snapshot has absorbed this batch, so nobody reads it again
+    change(1, [("a", None)])
+    assert current() == ({("a", None), ("b", 1), (None, 1)}, 1)
+    change(2, [("c", 2), (None, 3)])
+    expected = {("a", None), ("b", 1), ("c", 2), (None, 3)}
+    assert current() == (expected, 2)
+    assert current() == (expected, 2)
+
+
 def test_streamed_dedup_keeps_one_row_per_key(spark, data_dir):
     tx = read_table(spark, os.path.join(data_dir, "odd"), "transaction_operations")
     work = tempfile.mkdtemp(prefix="run-")
