@@ -15,25 +15,29 @@ _OP_KEY = ["level", "operation_group_index", "operation_index"]
 _CONTENT_KEY = _OP_KEY + ["content_index"]
 
 
-def duplicate_rows_report(tables: dict[str, DataFrame], keys: dict[str, list[str]] | None = None) -> DataFrame:
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row, the same for rows that are equal in every column.
+
+    The row is written as JSON with all its nulls and microseconds, so that rows of
+    text, whole numbers, truth values, times and lists of them differ in it if they
+    differ at all.
+    """
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*df.columns), options), 256))
+
+
+def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULLs equal, arrays element-wise) and repeats.
 
-    ``keys`` names, per table, columns that identical rows necessarily share
-    (any key column list is valid, since identical rows agree on every
-    column); with a key only rows whose key repeats are compared in full.
+    Rows are told apart by their digests.  So each table is read once and 32 bytes of
+    a row are moved, however long its parameters are and however many rows repeat.
     """
-    keys = keys or {}
     parts = []
     for name, df in tables.items():
-        rows = df.select(F.count(F.lit(1))).scalar()
-        unique = distinct_copies(df, keys[name]) if name in keys else df.distinct()
-        distinct_rows = unique.select(F.count(F.lit(1))).scalar()
+        copies = df.groupBy(row_digest(df).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
-            df.sparkSession.range(1).select(
-                F.lit(name).alias("table_name"),
-                rows.alias("rows"),
-                distinct_rows.alias("distinct_rows"),
-            )
+            copies.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+            .select(F.lit(name).alias("table_name"), "rows", "distinct_rows")
         )
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))

@@ -6,7 +6,7 @@ import os
 
 from stakeledger.operators.dedup import UPDATE_KEY, distinct_copies
 from stakeledger.operators.flatten import distinct_blocks
-from stakeledger.operators.quality import deduplicate_operations
+from stakeledger.operators.quality import deduplicate_operations, duplicate_rows_report
 from stakeledger.sources.tables import read_table
 from tests.compare import sorted_rows
 
@@ -45,6 +45,23 @@ def test_conflicting_copies_go_to_quarantine(spark):
     assert sorted(r["v"] for r in quarantine.collect()) == ["a", "b"]
 
 
+def test_repeats_are_counted_from_digests_alone(spark):
+    rows = [
+        "1, null, timestamp'2018-07-01 10:00:00.000001', array('a', null)",
+        "1, null, timestamp'2018-07-01 10:00:00.000001', array('a', null)",  # the only copy
+        "1, '', timestamp'2018-07-01 10:00:00.000001', array('a', null)",
+        "1, 'null', timestamp'2018-07-01 10:00:00.000001', array('a', null)",
+        "1, null, timestamp'2018-07-01 10:00:00.000002', array('a', null)",
+        "1, null, timestamp'2018-07-01 10:00:00.000001', array('a')",
+        "1, null, timestamp'2018-07-01 10:00:00.000001', null",
+    ]
+    table = spark.sql("SELECT * FROM VALUES " + ", ".join(f"({r})" for r in rows) + " AS t(level, parameters, timestamp, slots)")
+    report = duplicate_rows_report({"all": table, "none": table.limit(0)})
+    assert [tuple(r) for r in report.collect()] == [("all", 7, 6, 1), ("none", 0, 0, 0)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "subquery" not in plan and "Join" not in plan  # each table is read once, and no rows are looked up again
+
+
 def test_unique_rows_skip_the_wide_shuffle(spark, data_dir):
     tx = read_table(spark, os.path.join(data_dir, "sf0.01"), "transaction_operations")
     plan = distinct_copies(tx)._jdf.queryExecution().executedPlan().toString()
