@@ -17,6 +17,8 @@ Unknown fields are dropped.  A field inside a record is named by its path, as in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -92,14 +94,19 @@ def _typed(value: Column, field: Field) -> Column:
     return _text(value).try_cast(field.type)
 
 
+def _wrong_text(text: Column, typed: Column, field: Field) -> Column:
+    """Whether a value that is no string, given as text, is not of the declared type."""
+    wrong = text.isNotNull() & typed.isNull()
+    if field.type == "timestamp":  # a year or a date alone converts, but is only part of one
+        return wrong | ~text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d")
+    return wrong
+
+
 def _wrong_scalar(value: Column, field: Field) -> Column:
     text = _text(value)
     if field.type == "string":  # a nested value is no text, though it can be written as one
         return F.when(text.rlike(r"^\s*[\[{]"), F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")).otherwise(False)
-    wrong = text.isNotNull() & text.try_cast(field.type).isNull()
-    if field.type == "timestamp":  # a year or a date alone converts, but is only part of one
-        return wrong | ~text.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d")
-    return wrong
+    return _wrong_text(text, text.try_cast(field.type), field)
 
 
 def _fault(name: str | None, violation: str) -> Column:
@@ -127,6 +134,20 @@ def _field_faults(value: Column, field: Field, name: str) -> Column:
     return _fault_list(missing, F.when(_wrong_scalar(value, field), _fault(name, "bad_type")))
 
 
+def _is_sound(record: Column, text: Column, field: Field) -> Column:
+    """Whether a plain field has no fault, from its value as ``text`` and its typed column.
+
+    This is much cheaper than listing faults: only a string that begins like a nested
+    value, or with white space, is looked up again for its JSON type.
+    """
+    if field.type == "string":
+        wrong = F.when(text.substr(1, 1).rlike(r"[\s\[{]"), _wrong_scalar(_member(record, field), field)).otherwise(False)
+    else:
+        wrong = _wrong_text(text, F.col(f"`{field.name}`"), field)
+    sound = ~F.coalesce(wrong, F.lit(False))
+    return text.isNotNull() & sound if field.required else sound
+
+
 def _record_faults(record: Column, fields: Sequence[Field], path: str = "") -> Column:
     return F.concat(*[_field_faults(_member(record, f), f, path + f.name) for f in fields])
 
@@ -140,13 +161,21 @@ def _inner_faults(value: Column, field: Field, name: str) -> Column:
 def parse_records(lines: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """The declared fields of each line ``value``, typed, with its faults in ``_faults``.
 
-    Columns named in ``keep`` are passed on.
+    Columns named in ``keep`` are passed on.  Faults are listed only for lines that have some.
     """
     parsed = lines.select(*keep, one_object(F.col("value")).alias("_record"))
     record = F.col("_record")
+    plain = {f.name: F.col(f"_texts.`{f.name}`") for f in fields if not (f.repeated or f.fields)}
+    texts = F.try_variant_get(record, "$", "struct<" + ",".join(f"`{name}`:string" for name in plain) + ">")
+    typed = [(plain[f.name].try_cast(f.type) if f.name in plain else _typed(_member(record, f), f)).alias(f.name) for f in fields]
+    read = parsed.select(*keep, record, texts.alias("_texts")).select(*keep, record, "_texts", *typed)
+    sound = [
+        _is_sound(record, plain[f.name], f) if f.name in plain else F.size(_field_faults(_member(record, f), f, f.name)) == 0
+        for f in fields
+    ]
     malformed = _fault_list(_fault(None, "malformed_line"))
-    faults = F.when(record.isNull(), malformed).otherwise(_record_faults(record, fields))
-    return parsed.select(*keep, *[_typed(_member(record, f), f).alias(f.name) for f in fields], faults.alias(FAULTS))
+    faults = F.when(record.isNull(), malformed).when(reduce(and_, sound), _fault_list()).otherwise(_record_faults(record, fields))
+    return read.select(*keep, *[F.col(f"`{f.name}`") for f in fields], faults.alias(FAULTS))
 
 
 def parse_lines(lines: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:

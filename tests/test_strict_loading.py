@@ -12,7 +12,7 @@ import pytest
 from stakeledger.plans.load import NotReady, load_table, schema_violation_report, wait_for_landing
 from stakeledger.sources import markers
 from stakeledger.sources.seed import normalize_migrations, read_raw_migrations
-from stakeledger.sources.strict import SchemaViolation
+from stakeledger.sources.strict import SchemaViolation, parse_lines
 
 GOOD = [
     '{"level": 1, "timestamp": "2018-07-01T10:00:00.123456Z", "block_hash": "B1", "type": "block",'
@@ -112,3 +112,19 @@ def test_seed_fails_on_unreadable_values(spark):
             json.dump([good, good | change], fh)
         with pytest.raises(Exception):
             normalize_migrations(read_raw_migrations(spark, path)).collect()
+
+
+def test_faults_are_listed_only_for_lines_that_have_some(spark):
+    lines = [
+        *GOOD,
+        GOOD[0].replace('"tz1a"', '"{\\"looks\\": \\"nested\\"}"'),
+        GOOD[0].replace('"tz1a"', '" [a"'),
+        GOOD[0].replace('"tz1a"', '{"address": "tz1a"}'),  # made-up broken lines from here on
+        GOOD[0].replace('"change": 5', '"change": "5x"'),
+        GOOD[0].replace('"block_hash": "B1"', '"block_hash": null'),
+    ]
+    parsed = parse_lines(spark.createDataFrame([(line,) for line in lines], "value string"), "balance_updates")
+    faults = [[tuple(f) for f in r["_faults"]] for r in parsed.collect()]
+    assert faults == [[], [], [], [], [("contract", "bad_type")], [("change", "bad_type")], [("block_hash", "missing_required")]]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "_texts" in plan  # plain fields are read in one pass, for their values and their faults
