@@ -5,31 +5,29 @@ plan therefore has the size of the histogram, not of the corpus: it is made on
 the driver, and each piece then finds its place by its rank among the pieces of
 its length.
 
-Documents in an order that must last are packed stretch by stretch instead, so a
-sequence holds only documents that are near each other in that order.
+Where an order must last, the same plan holds, and like sequences are spread evenly
+over that order: each then takes the pieces that are nearest to its place.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from stakeledger.llm.matrices import best_fit
 from stakeledger.llm.merging import merger_for
-from stakeledger.llm.ranks import rank_within
+from stakeledger.llm.ranks import rank_in_order, rank_within
 from stakeledger.session import shared_root
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PLACED = f"{PIECES}, part int, number long, offset long"
-PLAN = "of_length long, first long, beyond long, sequence long, each long, at long"
+PLAN = "of_length long, first long, beyond long, sequence long, each long, at long, alike long, phase double"
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, room: int, end_id: int, order: str | None = None) -> DataFrame:
@@ -71,50 +69,6 @@ def token_pieces(docs: DataFrame, vocabulary: str, room: int, end_id: int, order
     return docs.select(columns[0], "text", *columns[1:]).mapInArrow(cut, schema)
 
 
-def in_stretches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The same rows in tables of ``rows`` each; the last one may have fewer."""
-    held: list[pa.RecordBatch] = []
-    room = rows
-    for batch in batches:
-        while batch.num_rows:
-            held.append(batch.slice(0, room))
-            batch = batch.slice(held[-1].num_rows)
-            room -= held[-1].num_rows
-            if not room:
-                yield pa.Table.from_batches(held)
-                held, room = [], rows
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def place_in_order(pieces: DataFrame, room: int, stretch: int) -> DataFrame:
-    """Pack every ``stretch`` pieces that follow each other by ``place``, best-fit-decreasing.
-
-    Sequences are numbered by their earliest piece, from 0 on without gaps.  Each
-    task packs one range of places, so only the numbers of sequences in the ranges
-    before it are summed in one place.
-    """
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number = TaskContext.get().partitionId(), 0
-        for table in in_stretches(batches, stretch):
-            lengths = table["length"].to_pylist()
-            numbers, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-            for members in sorted(map(sorted, best_fit(lengths, room))):
-                used = [lengths[i] for i in members]
-                numbers[members], offsets[members] = number, np.cumsum(used) - used
-                number += 1
-            placed = table.drop_columns("place").append_column("part", pa.array(np.full(len(lengths), part, np.int32)))
-            yield from placed.append_column("number", pa.array(numbers)).append_column("offset", pa.array(offsets)).combine_chunks().to_batches()
-
-    ordered = pieces.repartitionByRange("place", "doc_id", "piece").sortWithinPartitions("place", "doc_id", "piece")
-    placed = ordered.mapInArrow(packed, PLACED).checkpoint()
-    sizes = placed.groupBy("part").agg((F.max("number") + 1).alias("size"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return placed.join(F.broadcast(before), "part").withColumn("sequence_id", F.col("before") + F.col("number"))
-
-
 def plan_sequences(histogram: dict[int, int], room: int) -> list[tuple[int, int, int, int, int, int]]:
     """Best-fit-decreasing over counts.
 
@@ -155,6 +109,24 @@ def plan_sequences(histogram: dict[int, int], room: int) -> list[tuple[int, int,
     return plan
 
 
+def split_alike(plan: list[tuple[int, int, int, int, int, int]]) -> list[tuple]:
+    """The same plan in rows for sequences that are alike in all their lengths.
+
+    Each row also has how many sequences those are and a phase from 0 to 1.  Phases
+    follow the golden ratio, so that groups of few sequences do not all fall together.
+    """
+    ends = {row: row[3] + (row[2] - row[1]) // row[4] for row in plan}
+    bounds = sorted({row[3] for row in plan} | set(ends.values()))
+    phases = {a: (i * (5**0.5 - 1) / 2 + 0.5) % 1 for i, a in enumerate(bounds)}
+    rows = []
+    for row, end in ends.items():
+        length, first, _, sequence, each, at = row
+        within = bounds[bisect_left(bounds, sequence) : bisect_left(bounds, end) + 1]
+        for a, b in pairwise(within):
+            rows.append((length, first + (a - sequence) * each, first + (b - sequence) * each, a, each, at, b - a, phases[a]))
+    return rows
+
+
 def push(groups: dict[int, list[tuple[int, int]]], free: list[int], room: int, members: tuple[int, int]) -> None:
     """Note a group of sequences by the room it has left; full ones are done."""
     if room:
@@ -164,9 +136,20 @@ def push(groups: dict[int, list[tuple[int, int]]], free: list[int], room: int, m
         groups[room].append(members)
 
 
-def pack_documents(
-    docs: DataFrame, vocabulary: str, room: int = 2048, end_id: int = 0, order: str | None = None, stretch: int = 1000
-) -> DataFrame:
+def follow_order(placed: DataFrame) -> DataFrame:
+    """Deal the places in the sequences anew, so that sequences follow the order of ``place``.
+
+    Each length's places, by the even spread of their sequences, are given to its pieces
+    in order.  Sequences are then numbered by their earliest piece, from 0 on without gaps.
+    """
+    slots = rank_in_order(placed.select("length", "spread", "sequence_id", "offset"), ["length"], ["spread", "sequence_id", "offset"], "rank")
+    dealt = placed.drop("spread", "sequence_id", "offset").join(slots.drop("spread"), ["length", "rank"])
+    earliest = dealt.groupBy("sequence_id").agg(F.min("place").alias("place"))
+    numbers = rank_in_order(earliest, [], ["place", "sequence_id"], "number").select("sequence_id", "number")
+    return dealt.join(numbers, "sequence_id").withColumn("sequence_id", F.col("number"))
+
+
+def pack_documents(docs: DataFrame, vocabulary: str, room: int = 2048, end_id: int = 0, order: str | None = None) -> DataFrame:
     """Place every document in a sequence of at most ``room`` tokens.
 
     Only documents longer than a sequence are cut.  Returns one row per piece:
@@ -176,10 +159,9 @@ def pack_documents(
     that holds the end id; repeated rows are packed like any others; an empty
     table gives no rows.  Other columns of ``docs`` are ignored.
 
-    ``order`` names a column of whole numbers whose order the sequences keep: each
-    ``stretch`` pieces in that order are packed by themselves, and sequences are
-    numbered by their earliest piece.  Without it, documents are placed by length
-    alone.
+    ``order`` names a column of whole numbers that the sequences follow: they are as
+    few as without it, hold pieces as near each other in that order as the plan allows,
+    and are numbered by their earliest piece.
 
     The plan has one row for each length and group of like sequences.  Its size
     depends on ``room`` alone, so it is joined by broadcast.
@@ -187,16 +169,18 @@ def pack_documents(
     spark = docs.sparkSession
     shared_root(spark)
     pieces = token_pieces(docs, vocabulary, room, end_id, order).checkpoint()
-    if order:
-        placed = place_in_order(pieces, room, stretch)
-        return placed.select(*[c for c in pieces.columns if c != "place"], "sequence_id", "offset")
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    plan = F.broadcast(spark.createDataFrame(plan_sequences(histogram, room), PLAN))
-    ranked = rank_within(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], "rank")
+    plan = F.broadcast(spark.createDataFrame(split_alike(plan_sequences(histogram, room)), PLAN))
+    by = ["doc_id", "piece", "ids_crc32"]
+    ranked = rank_in_order(pieces, ["length"], ["place", *by], "rank") if order else rank_within(pieces, ["length"], by, "rank")
     slot = F.col("rank") - F.col("first")
     here = (F.col("length") == F.col("of_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("beyond"))
-    return ranked.join(plan, here).select(
-        *pieces.columns,
-        (F.col("sequence") + F.floor(slot / F.col("each"))).alias("sequence_id"),
+    index = F.floor(slot / F.col("each"))
+    placed = ranked.join(plan, here).select(
+        *ranked.columns,
+        ((index + F.col("phase")) / F.col("alike")).alias("spread"),
+        (F.col("sequence") + index).alias("sequence_id"),
         (F.col("at") + slot % F.col("each") * F.col("length")).alias("offset"),
     )
+    columns = [c for c in pieces.columns if c != "place"]
+    return (follow_order(placed) if order else placed).select(*columns, "sequence_id", "offset")

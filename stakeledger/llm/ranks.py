@@ -29,3 +29,23 @@ def rank_within(df: DataFrame, keys: list[str], order: list[str], name: str) ->
     before = sizes.select("key", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     numbered = dealt.withColumn("number", F.row_number().over(Window.partitionBy("key", "part").orderBy("place")))
     return numbered.join(before, ["key", "part"]).select("row.*", (F.col("before") + F.col("number") - 1).alias(name))
+
+
+def rank_in_order(df: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+    """Add ``name``: each row's position from 0, by ``order``, within the rows that share ``keys``.
+
+    Unlike :func:`rank_within`, positions follow ``order`` through the whole group.
+    Each task numbers one range of it, and the sizes of the ranges before it are
+    added.  The ranges are stored first, so that they stay the same.
+    """
+    ranged = df.repartitionByRange(*order).select(
+        F.struct(*df.columns).alias("row"),
+        F.struct(F.lit(0).alias("all"), *keys).alias("key"),
+        F.struct(*order).alias("place"),
+        F.spark_partition_id().alias("part"),
+    ).checkpoint()
+    sizes = ranged.groupBy("key", "part").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("key", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    numbered = ranged.withColumn("number", F.row_number().over(Window.partitionBy("key", "part").orderBy("place")))
+    return numbered.join(before, ["key", "part"]).select("row.*", (F.col("before") + F.col("number") - 1).alias(name))

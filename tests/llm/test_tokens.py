@@ -76,6 +76,15 @@ def test_sequences_keep_the_mixed_order(spark):
     assert abs(sum(early) / len(early) - 1 / 3) < 0.02
 
 
+def test_an_order_takes_no_more_sequences(spark):
+    rows = [(i, "word " * (39 if i < 1100 else 23), i) for i in range(2200)]  # long texts first, then those that fit beside them
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place long").repartition(4)
+    placed = pack_documents(docs, read_vocabulary(), room=64, order="place").collect()
+    assert len(placed) == 2200 and {r["sequence_id"] for r in placed} == set(range(1100))
+    assert all(r["sequence_id"] == r["doc_id"] % 1100 for r in placed)
+    assert sorted(r["offset"] for r in placed) == [0] * 1100 + [40] * 1100
+
+
 def test_plan_places_every_piece():
     histogram = {10: 7, 7: 3, 5: 11, 3: 20, 1: 2}
     plan = plan_sequences(histogram, 10)
